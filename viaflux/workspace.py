@@ -2,9 +2,12 @@
 
 Jobs write only below the shared folder the cluster names in
 ``spark.checkpoint.dir``. Each run takes a fresh, uniquely named subfolder so
-runs never overwrite one another; nothing outside it is ever removed.
+runs never overwrite one another; nothing outside it is ever removed. A
+session on a local master that names no folder gets a scratch folder of its
+own; a cluster session must name one.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +22,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="viaflux-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise WorkspaceNotConfigured(
             "set spark.checkpoint.dir to a folder every executor can reach"
