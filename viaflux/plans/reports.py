@@ -50,7 +50,7 @@ def raw_transits(spark: SparkSession, data_dir: str) -> DataFrame:
     return transits.source_to_raw(tables.lane_messages(spark, data_dir))
 
 
-def jdbc_style_day_extract(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, cursor=0) -> DataFrame:
+def day_extract(spark: SparkSession, data_dir: str, day=DEFAULT_DAY, cursor=0) -> DataFrame:
     """One day's filtered transits above a cursor, in transit-time order (Parquet source)."""
     return lm.day_extract(tables.lane_messages(spark, data_dir), day, cursor)
 
