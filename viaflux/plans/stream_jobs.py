@@ -1 +1,199 @@
-"""Streaming jobs over the source table."""
+"""Streaming jobs over a folder of input tables, run as catch-up runs.
+
+The source table stands in for the relational source. Each job lands the
+source's rows in a few poll windows spread over the whole span of
+``ts_received`` (one window is landed as after a crash, without committing
+its cursor, and then landed again), and after each landing restarts the
+streaming queries from their checkpoints with an available-now trigger, so
+every run resumes where the previous one stopped. The results are read back
+from the tables the streams wrote; per-poll semantics come from each row's
+``poll_start``, so they do not depend on how many windows a run covers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viaflux import workspace
+from viaflux.operators.rollup import compact_rollups, fastest_positive
+from viaflux.plans import tables
+from viaflux.schemas import AGGR_COLUMNS, MINUTE_ROLLUP_COLUMNS
+from viaflux.streaming import live_series, rollup_stream
+from viaflux.streaming.ingest import Ingest, stream_landing, window_ends
+from viaflux.streaming.transit_stream import FLUSH_BATCH, TransitStream
+
+# Landing rounds of a catch-up run; the second is landed as after a crash.
+ROUNDS = 3
+CRASHED_ROUND = 1
+MAIN_STATION = 6
+
+
+def _rounds(spark: SparkSession, messages: DataFrame) -> list:
+    span = messages.agg(F.min("ts_received"), F.max("ts_received")).first()
+    if span[0] is None:
+        return []
+    return window_ends(span[0], span[1], ROUNDS)
+
+
+def _land_and_run(spark: SparkSession, data_dir: str, purpose: str, after_each) -> tuple:
+    """Land the source round by round; call ``after_each(root, landing)`` after every round."""
+    root = workspace.fresh_folder(spark, purpose)
+    messages = tables.lane_messages(spark, data_dir)
+    ingest = Ingest(spark, f"{root}/landing", f"{root}/ingest")
+    for i, end in enumerate(_rounds(spark, messages)):
+        if i == CRASHED_ROUND:
+            ingest.land(messages, end, commit=False)
+        ingest.land(messages, end)
+        after_each(root, f"{root}/landing")
+    return root, ingest
+
+
+def _transit_stream(spark: SparkSession, data_dir: str, purpose: str, on_release=None) -> TransitStream:
+    holder = {}
+
+    def run(root: str, landing: str) -> None:
+        if "stream" not in holder:
+            holder["stream"] = TransitStream(spark, landing, f"{root}/stream", on_release=on_release)
+        holder["stream"].run_available()
+
+    _land_and_run(spark, data_dir, purpose, run)
+    stream = holder.get("stream")
+    if stream is not None:
+        stream.flush()
+    return stream
+
+
+# ---- ingest and raw sink ---------------------------------------------------------
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every filtered source row exactly once above a persisted cursor; returns the landed rows."""
+    _, ingest = _land_and_run(spark, data_dir, "ingest", lambda root, landing: None)
+    return ingest.landed()
+
+
+def stream_raw_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed rows into raw exactly once; returns raw read back."""
+    return _transit_stream(spark, data_dir, "stream_raw").raw()
+
+
+# ---- hold-back publication ----------------------------------------------------------
+
+
+def stream_holdback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rollups the stream published during its polls, with the poll that released them."""
+    rel = _transit_stream(spark, data_dir, "holdback").releases()
+    return rel.where(F.col("batch_id") != FLUSH_BATCH).select("poll_start", *AGGR_COLUMNS)
+
+
+def stream_final_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rollups published by the final flush after the last poll."""
+    rel = _transit_stream(spark, data_dir, "flush").releases()
+    return rel.where(F.col("batch_id") == FLUSH_BATCH).select(*AGGR_COLUMNS)
+
+
+def stream_transit_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole live load; returns every published aggr row (polls and final flush)."""
+    return _transit_stream(spark, data_dir, "transit_load").aggr()
+
+
+def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes and routes published more than once, with their merged totals."""
+    aggr = _transit_stream(spark, data_dir, "late_data").aggr()
+    merged = aggr.groupBy("Date", "Time", "Source", "Destination").agg(
+        F.sum("AHT").cast("long").alias("AHT"),
+        fastest_positive("Travel_Time", "Travel_Time"),
+        F.count(F.lit(1)).alias("n_releases"),
+    )
+    return merged.where(F.col("n_releases") >= 2).select(*AGGR_COLUMNS, "n_releases")
+
+
+# ---- event-time rollups ------------------------------------------------------------
+
+
+def _rollup_changelog(spark: SparkSession, data_dir: str, purpose: str, build) -> DataFrame:
+    holder = {}
+
+    def run(root: str, landing: str) -> None:
+        holder.setdefault("root", f"{root}/rollup")
+        root = holder["root"]
+        rollup_stream.run_available(build(stream_landing(spark, landing)), f"{root}/changelog", f"{root}/checkpoint")
+
+    _land_and_run(spark, data_dir, purpose, run)
+    return rollup_stream.latest_windows(spark, f"{holder['root']}/changelog")
+
+
+def stream_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute event-time windows per route that keep accumulating; the final rollup."""
+    return _rollup_changelog(spark, data_dir, "minute_stream", rollup_stream.minute_rollup_stream)
+
+
+def stream_rollup_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute windows with a 30-minute lateness limit: bounded state, very late rows dropped."""
+    return _rollup_changelog(spark, data_dir, "bounded_stream", rollup_stream.bounded_rollup_stream)
+
+
+# ---- live series -----------------------------------------------------------------------
+
+ROLLUP_CHUNKS = 3
+
+
+def live_series_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the rollup history in chunks; each batch refreshes the toll view of the days it
+    touched. Returns the series table after the stream."""
+    root = workspace.fresh_folder(spark, "live_series")
+    plazas = tables.toll_plazas(spark, data_dir)
+    history = tables.minute_rollups(spark, data_dir)
+    landing, series_path = f"{root}/landing", f"{root}/series"
+    schema = history.schema
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        days = live_series.touched_days(batch)
+        everything = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        live_series.refresh(everything, plazas, days, series_path)
+
+    chunk = F.pmod(F.xxhash64(*MINUTE_ROLLUP_COLUMNS), F.lit(ROLLUP_CHUNKS))
+    for i in range(ROLLUP_CHUNKS):
+        history.where(chunk == i).write.parquet(f"{landing}/chunk-{i}")
+        query = (
+            spark.readStream.schema(schema)
+            .option("recursiveFileLookup", "true")
+            .parquet(landing)
+            .writeStream.foreachBatch(refresh)
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    return live_series.read_series(spark, series_path)
+
+
+def online_toll_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live load of the main plaza's station with its toll view kept current: each batch's
+    released rollups are compacted with everything published before and the days they
+    touched are recomputed. Returns the series table after the final flush."""
+    plazas = tables.toll_plazas(spark, data_dir).where(F.col("n_station") == MAIN_STATION)
+    series = {}
+
+    def on_release(stream: TransitStream, batch_id: int) -> None:
+        series.setdefault("path", f"{stream.root}/series")
+        released = stream.releases().where(F.col("batch_id") == F.lit(batch_id))
+        as_history = _as_history(released)
+        days = live_series.touched_days(as_history)
+        compacted = compact_rollups(_as_history(stream.releases())).select(*MINUTE_ROLLUP_COLUMNS)
+        live_series.refresh(compacted, plazas, days, series["path"])
+
+    _transit_stream(spark, data_dir, "online_view", on_release=on_release)
+    return live_series.read_series(spark, series["path"])
+
+
+def _as_history(aggr: DataFrame) -> DataFrame:
+    return aggr.select(
+        F.col("Source").alias("n_source"),
+        F.col("Destination").alias("n_destination"),
+        F.col("Date").alias("d_date"),
+        F.col("Time").alias("t_time"),
+        F.col("AHT").alias("aht"),
+        F.col("Travel_Time").alias("travel_time"),
+    )
