@@ -11,6 +11,7 @@ from viaflux.functions.temporal import (
     minute_hhmm,
     minute_key,
     travel_seconds,
+    travel_seconds_typed,
     wallclock_stamp,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "minute_hhmm",
     "minute_key",
     "travel_seconds",
+    "travel_seconds_typed",
     "wallclock_stamp",
 ]

@@ -109,6 +109,36 @@ def travel_seconds(
     return F.when(valid, F.coalesce(diff, F.lit(0))).otherwise(F.lit(0)).cast("long")
 
 
+def travel_seconds_typed(
+    exit_date, exit_seconds, entry_date, entry_seconds, entry_ok, tag_payment
+) -> Column:
+    """``travel_seconds`` computed straight from typed source columns.
+
+    The stored texts of a DATE and of seconds of the day always parse, so for
+    rows read from the source the stamps are usable exactly when the date
+    and the seconds are present (and the year has four digits). The
+    difference is then whole days times 86,400 plus the difference of the
+    seconds of the day, which is the naive wall-clock difference of the two
+    stamps without formatting and parsing text.
+    """
+    valid = ~_c(tag_payment).eqNullSafe(0) & _c(entry_ok).eqNullSafe(0)
+    d_out, d_in = _c(exit_date), _c(entry_date)
+    usable = (
+        d_out.isNotNull()
+        & d_in.isNotNull()
+        & _c(exit_seconds).isNotNull()
+        & _c(entry_seconds).isNotNull()
+        & F.year(d_out).between(1, 9999)
+        & F.year(d_in).between(1, 9999)
+    )
+    diff = (
+        F.datediff(d_out, d_in).cast("long") * SECONDS_PER_DAY
+        + F.pmod(_c(exit_seconds), F.lit(SECONDS_PER_DAY))
+        - F.pmod(_c(entry_seconds), F.lit(SECONDS_PER_DAY))
+    )
+    return F.when(valid & usable, diff).otherwise(F.lit(0)).cast("long")
+
+
 def is_iso_date(text) -> Column:
     """True when text is a real calendar date written exactly ``yyyy-MM-dd``."""
     t = _c(text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viaflux.functions import minute_key
 from viaflux.operators.joins import sized_broadcast
-from viaflux.operators.transits import conform_raw, with_travel_time
+from viaflux.operators.transits import source_raw
 from viaflux.schemas import AGGR_COLUMNS
 from viaflux.sources.lane_messages import DEFAULT_LANE_LIMIT, transit_condition
 
@@ -201,7 +201,7 @@ def plaza_minute_rollup(
     matched = messages.join(stations, F.col("n_estacion_c") == F.col("plaza_station")).where(
         transit_condition(lane_limit=lane_limit, station_col=F.col("plaza_station"))
     )
-    raw = with_travel_time(conform_raw(matched, keep=("plaza",)), keep=("plaza",))
+    raw = source_raw(matched, keep=("plaza",))
     rolled = _grouping_keys(raw, keep=("plaza",)).groupBy("plaza", *KEYS).agg(
         vehicle_count(), fastest_positive()
     )

@@ -15,6 +15,7 @@ from viaflux.functions import (
     entry_date_text,
     minute_key,
     travel_seconds,
+    travel_seconds_typed,
 )
 from viaflux.schemas import RAW_COLUMNS, RAW_TRANSIT_COLUMNS
 from viaflux.sources.lane_messages import (
@@ -84,6 +85,23 @@ def travel_time_column():
     ).alias("Travel_Time_Second")
 
 
+def source_travel_column():
+    """``Travel_Time_Second`` of a source row, from its typed date and second columns."""
+    return travel_seconds_typed(
+        "d_data_c", "t_hora_c", "d_obu_data", "t_obu_time", "n_obu_validez_in", "n_obu_pago"
+    ).alias("Travel_Time_Second")
+
+
+def source_raw(messages: DataFrame, keep=()) -> DataFrame:
+    """Source rows as the sixteen raw columns (no filter), travel time included.
+
+    Travel time comes from the typed columns, which equals deriving it from
+    the stored texts, in the same projection as the renaming.
+    """
+    conformed = conform_raw(messages, keep=(*keep, source_travel_column()))
+    return conformed.select(*keep, *RAW_TRANSIT_COLUMNS, "Travel_Time_Second")
+
+
 def with_travel_time(raw: DataFrame, keep=()) -> DataFrame:
     """Add (or replace) ``Travel_Time_Second`` on raw transit rows."""
     return raw.select(*keep, *[F.col(c) for c in RAW_TRANSIT_COLUMNS], travel_time_column())
@@ -93,26 +111,12 @@ def source_to_raw(
     messages: DataFrame, station=DEFAULT_STATION, lane_limit=DEFAULT_LANE_LIMIT
 ) -> DataFrame:
     """Filter, conform and enrich source rows into the raw table's sixteen columns."""
-    raw = with_travel_time(conform_raw(transit_filter(messages, station, lane_limit)))
-    return raw.select(*RAW_COLUMNS)
+    return source_raw(transit_filter(messages, station, lane_limit)).select(*RAW_COLUMNS)
 
 
 def travel_time_by_index(messages: DataFrame) -> DataFrame:
     """Travel time of every source row, keyed by ``indice`` (no filter)."""
-    conformed = messages.select("indice", *[c.alias(n) for n, c in _raw_inputs().items()])
-    return conformed.select("indice", travel_time_column())
-
-
-def _raw_inputs() -> dict:
-    text = normalized_columns()
-    return {
-        "D_Date": text["D_Date"],
-        "T_Time": text["T_Time"],
-        "D_Obu_Entry_Date": text["D_Obu_Entry_Date"],
-        "T_Obu_Entry_Time": text["T_Obu_Entry_Time"],
-        "N_Obu_Entry_Ok": F.col("n_obu_validez_in"),
-        "N_Obu_Payment": F.col("n_obu_pago"),
-    }
+    return messages.select("indice", source_travel_column())
 
 
 def minute_bucket(messages: DataFrame) -> DataFrame:

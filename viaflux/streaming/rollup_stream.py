@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viaflux.operators.rollup import fastest_positive, vehicle_count
-from viaflux.operators.transits import conform_raw, with_travel_time
+from viaflux.operators.transits import source_raw
 
 CHANGELOG_SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, Source long, Destination long, "
@@ -43,7 +43,7 @@ def _ntz(seconds: Column) -> Column:
 
 
 def _rollup_input(landed: DataFrame) -> DataFrame:
-    raw = with_travel_time(conform_raw(landed, keep=("d_data_c", "t_hora_c")), keep=("d_data_c", "t_hora_c"))
+    raw = source_raw(landed, keep=("d_data_c", "t_hora_c"))
     return raw.where(
         F.col("t_hora_c").isNotNull() & F.col("N_Source").isNotNull() & F.col("N_Destination").isNotNull()
     ).select(

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viaflux.operators.transits import conform_raw, with_travel_time
+from viaflux.operators.transits import source_raw
 from viaflux.schemas import AGGR_COLUMNS, RAW, RAW_COLUMNS
 from viaflux.streaming import holdback as hb
 from viaflux.streaming.ingest import stream_landing
@@ -60,7 +60,7 @@ def poll_start_of(poll: Column) -> Column:
 
 def landed_to_raw(landed: DataFrame, keep=("poll_start",)) -> DataFrame:
     """Landed source rows as raw rows with travel time, keeping ``keep`` columns."""
-    return with_travel_time(conform_raw(landed, keep=keep), keep=keep)
+    return source_raw(landed, keep=keep)
 
 
 class TransitStream:
