@@ -109,12 +109,19 @@ class TransitStore:
         self.append(AGGR_TABLE, rows)
 
     def overwrite_days(self, table: str, rows: DataFrame) -> None:
-        """Replace exactly the days present in ``rows``; other days are untouched."""
-        (
-            rows.select(*_stored_order(table))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.name(table), overwrite=True)
-        )
+        """Replace exactly the days present in ``rows``; other days are untouched.
+
+        ``insertInto`` takes the partition overwrite mode from the session, not
+        from writer options, so the mode is switched to dynamic for this write
+        and restored afterwards.
+        """
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            rows.select(*_stored_order(table)).write.insertInto(self.name(table), overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
 
     def delete_day(self, day: str, tables=(RAW_TABLE, AGGR_TABLE)) -> None:
         """Remove one day from the given tables; a day without rows changes nothing."""
