@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of input tables, run as catch-up runs.
 
 The source table stands in for the relational source. Each job lands the
-source's rows in a few poll windows spread over the whole span of
+source's rows in two poll windows spread over the whole span of
 ``ts_received`` (one window is landed as after a crash, without committing
 its cursor, and then landed again), and after each landing restarts the
 streaming queries from their checkpoints with an available-now trigger, so
@@ -24,7 +24,7 @@ from viaflux.streaming.ingest import Ingest, stream_landing, window_ends
 from viaflux.streaming.transit_stream import FLUSH_BATCH, TransitStream
 
 # Landing rounds of a catch-up run; the second is landed as after a crash.
-ROUNDS = 3
+ROUNDS = 2
 CRASHED_ROUND = 1
 MAIN_STATION = 6
 

@@ -24,11 +24,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viaflux.schemas import LANE_MESSAGES
+from viaflux.workspace import path_exists
 from viaflux.sources.lane_messages import DEFAULT_LANE_LIMIT, DEFAULT_STATION, transit_condition
 
 CURSOR_SCHEMA = "window_end timestamp_ntz, cursor long"
@@ -67,7 +67,7 @@ class Ingest:
 
     def cursor(self) -> int:
         """The committed cursor: the largest indice landed so far, 0 before any."""
-        if not _exists(self.spark, self.cursor_log):
+        if not path_exists(self.spark, self.cursor_log):
             return 0
         log = self.spark.read.schema(CURSOR_SCHEMA).parquet(self.cursor_log)
         value = log.agg(F.max("cursor")).first()[0]
@@ -95,7 +95,7 @@ class Ingest:
             raise ValueError("a poll window ends on a whole minute")
         path = self.increment_path(window_end)
         cursor = self.cursor()
-        if _exists(self.spark, f"{path}/_SUCCESS"):
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
             landed = self.spark.read.schema(landed_schema()).parquet(path)
             stats = landed.agg(F.count(F.lit(1)), F.max("indice")).first()
             n, top = int(stats[0]), stats[1]
@@ -131,15 +131,6 @@ def stream_landing(spark: SparkSession, landing: str) -> DataFrame:
     return spark.readStream.schema(landed_schema()).option("recursiveFileLookup", "true").parquet(landing)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists (a Spark read of it resolves)."""
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def window_ends(first: dt.datetime, last: dt.datetime, count: int) -> list:
     """``count`` whole-minute poll window ends spread evenly so the last one follows ``last``."""
     start = first.replace(second=0, microsecond=0)

@@ -27,6 +27,7 @@ from viaflux.operators.transits import source_raw
 from viaflux.schemas import AGGR_COLUMNS, RAW, RAW_COLUMNS
 from viaflux.streaming import holdback as hb
 from viaflux.streaming.ingest import stream_landing
+from viaflux.workspace import path_exists
 
 RELEASE_SCHEMA = (
     "Source long, Destination long, Date string, Time string, AHT long, Travel_Time long, "
@@ -133,13 +134,10 @@ class TransitStream:
 
     def _state_before(self, batch_id: int):
         """Open keys and partials left by the latest batch before ``batch_id``."""
-        try:
-            state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-            last = state.where(F.col("batch_id").between(0, batch_id - 1)).agg(F.max("batch_id")).first()[0]
-        except Exception as err:  # no state written yet
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        if not path_exists(self.spark, self.state_path):
             return None, None
+        state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
+        last = state.where(F.col("batch_id").between(0, batch_id - 1)).agg(F.max("batch_id")).first()[0]
         if last is None:
             return None, None
         rows = state.where(F.col("batch_id") == F.lit(last))
@@ -174,12 +172,9 @@ class TransitStream:
 
     def flush(self) -> None:
         """Publish every bucket the hold-back still keeps open (after the last batch)."""
-        try:
-            state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        if not path_exists(self.spark, self.state_path):
             return
+        state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
         last = state.where(F.col("batch_id") >= 0).agg(F.max("batch_id")).first()[0]
         if last is None:
             return
