@@ -72,12 +72,13 @@ def wallclock_stamp(date_txt, time_txt) -> Column:
     field out of range.
     """
     d, t = _c(date_txt), _c(time_txt)
-    year = F.regexp_extract(d, _DATE_SHAPE, 1).cast("int")
-    month = F.regexp_extract(d, _DATE_SHAPE, 2).cast("int")
-    day = F.regexp_extract(d, _DATE_SHAPE, 3).cast("int")
-    hour = F.regexp_extract(t, _TIME_SHAPE, 1).cast("int")
-    minute = F.regexp_extract(t, _TIME_SHAPE, 2).cast("int")
-    second = F.regexp_extract(t, _TIME_SHAPE, 3).cast("int")
+    dp, tp = F.split(d, "-"), F.split(t, ":")
+
+    def part(parts, i):
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
+
+    year, month, day = part(dp, 1), part(dp, 2), part(dp, 3)
+    hour, minute, second = part(tp, 1), part(tp, 2), part(tp, 3)
     shaped = (
         d.rlike(_DATE_SHAPE)
         & t.rlike(_TIME_SHAPE)
