@@ -142,10 +142,11 @@ def _emit(series: DataFrame, extra=()) -> DataFrame:
     )
 
 
-def panels_over_range(minute_rollups: DataFrame, plazas: DataFrame, kinds) -> DataFrame:
+def panels_over_range(minute_rollups: DataFrame, plazas: DataFrame, kinds, only_scopes=None) -> DataFrame:
     """Panels of every element of the given kinds for every anchor day of the data's range.
 
-    Each member's series is computed once for every day from two weeks
+    ``only_scopes`` keeps just the series of those scopes (e.g. a toll's
+    total without its main route). Each member's series is computed once for every day from two weeks
     before the first day to the last; each series row is then shown under
     the anchors A = day + 7k (k = 0, 1, 2) that fall in the range. That is a
     row expansion, not a join, so the dense series is never shuffled again.
@@ -154,6 +155,9 @@ def panels_over_range(minute_rollups: DataFrame, plazas: DataFrame, kinds) -> Da
     usable = usable_rollups(minute_rollups, plazas)
     needed = {"toll": ("total", "route"), "source": ("source",), "destination": ("destination",)}
     scopes = [s for s in SCOPES if any(s in needed[k] for k in kinds)]
+    if only_scopes is not None:
+        scopes = [s for s in scopes if s in only_scopes]
+        elements = elements.where(F.col("scope").isin(list(scopes)))
     maps = minute_maps(scope_minute_stats(usable, scopes))
     members = elements.select("plaza", "member", "scope", "n_source", "n_destination").distinct()
     frames = range_frames(members, usable, days_before=7 * (WEEKS_BACK - 1))
@@ -249,8 +253,14 @@ def panel_by_name(
     stats = scope_minute_stats(usable, ("total", "route", "source", "destination"))
     needed_days = frames.select("d_date").distinct()
     maps = minute_maps(stats.join(needed_days, "d_date", "left_semi"))
-    series = dense_series(frames, maps, extra_keys=("place_name", "anchor_date", "weeks_back"))
-    out = _emit(series, extra=("place_name", "kind"))
+    # Each (member, day) series is computed once, however many requests show it.
+    member_days = frames.select("plaza", "member", "scope", "n_source", "n_destination", "d_date").distinct()
+    series = dense_series(member_days, maps)
+    shown_by = frames.select(
+        "plaza", "member", "d_date", "place_name", "kind", "anchor_date", "element", "outputs", "weeks_back"
+    )
+    shown = series.join(sized_broadcast(shown_by), ["plaza", "member", "d_date"])
+    out = _emit(shown, extra=("place_name", "kind"))
     return out.select(
         "place_name", "kind", "title", "metric", "anchor_date", "weeks_back", "d_date", "t_time", "value"
     )

@@ -242,7 +242,7 @@ def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plaza's total rate for every anchor day beside the same weekday one and two weeks earlier."""
     rollups = tables.minute_rollups(spark, data_dir)
     plazas = tables.toll_plazas(spark, data_dir)
-    frames = panels.toll_panel(rollups, plazas).where(F.col("metric") == "vehicles_per_hour")
+    frames = panels.panels_over_range(rollups, plazas, ("toll",), only_scopes=("total",))
     return frames.select(
         F.col("element").alias("plaza"),
         "anchor_date",

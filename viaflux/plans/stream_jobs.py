@@ -49,12 +49,16 @@ def _land_and_run(spark: SparkSession, data_dir: str, purpose: str, after_each)
     return root, ingest
 
 
-def _transit_stream(spark: SparkSession, data_dir: str, purpose: str, on_release=None) -> TransitStream:
+def _transit_stream(
+    spark: SparkSession, data_dir: str, purpose: str, on_release=None, write_raw: bool = True
+) -> TransitStream:
     holder = {}
 
     def run(root: str, landing: str) -> None:
         if "stream" not in holder:
-            holder["stream"] = TransitStream(spark, landing, f"{root}/stream", on_release=on_release)
+            holder["stream"] = TransitStream(
+                spark, landing, f"{root}/stream", on_release=on_release, write_raw=write_raw
+            )
         holder["stream"].run_available()
 
     _land_and_run(spark, data_dir, purpose, run)
@@ -83,13 +87,13 @@ def stream_raw_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_holdback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rollups the stream published during its polls, with the poll that released them."""
-    rel = _transit_stream(spark, data_dir, "holdback").releases()
+    rel = _transit_stream(spark, data_dir, "holdback", write_raw=False).releases()
     return rel.where(F.col("batch_id") != FLUSH_BATCH).select("poll_start", *AGGR_COLUMNS)
 
 
 def stream_final_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rollups published by the final flush after the last poll."""
-    rel = _transit_stream(spark, data_dir, "flush").releases()
+    rel = _transit_stream(spark, data_dir, "flush", write_raw=False).releases()
     return rel.where(F.col("batch_id") == FLUSH_BATCH).select(*AGGR_COLUMNS)
 
 
@@ -100,7 +104,7 @@ def stream_transit_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes and routes published more than once, with their merged totals."""
-    aggr = _transit_stream(spark, data_dir, "late_data").aggr()
+    aggr = _transit_stream(spark, data_dir, "late_data", write_raw=False).aggr()
     merged = aggr.groupBy("Date", "Time", "Source", "Destination").agg(
         F.sum("AHT").cast("long").alias("AHT"),
         fastest_positive("Travel_Time", "Travel_Time"),

@@ -71,7 +71,15 @@ class TransitStream:
     state table and the two query checkpoints live below it.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, root: str, hold_back: int = hb.HOLD_BACK, on_release=None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing: str,
+        root: str,
+        hold_back: int = hb.HOLD_BACK,
+        on_release=None,
+        write_raw: bool = True,
+    ):
         self.spark = spark
         self.landing = landing
         root = root.rstrip("/")
@@ -83,6 +91,7 @@ class TransitStream:
         self.holdback_checkpoint = f"{root}/checkpoints/holdback"
         self.hold_back = hold_back
         self.on_release = on_release
+        self.write_raw = write_raw
 
     # ---- the two queries --------------------------------------------------------
 
@@ -90,17 +99,19 @@ class TransitStream:
         return stream_landing(self.spark, self.landing)
 
     def run_available(self) -> None:
-        """Process everything landed so far, then stop (a catch-up run of both queries)."""
-        raw = (
-            landed_to_raw(self._source(), keep=())
-            .select(*RAW_COLUMNS)
-            .writeStream.format("parquet")
-            .partitionBy("D_Date")
-            .option("checkpointLocation", self.raw_checkpoint)
-            .trigger(availableNow=True)
-            .start(self.raw_path)
-        )
-        raw.awaitTermination()
+        """Process everything landed so far, then stop (a catch-up run of both queries;
+        the raw sink only when ``write_raw``)."""
+        if self.write_raw:
+            raw = (
+                landed_to_raw(self._source(), keep=())
+                .select(*RAW_COLUMNS)
+                .writeStream.format("parquet")
+                .partitionBy("D_Date")
+                .option("checkpointLocation", self.raw_checkpoint)
+                .trigger(availableNow=True)
+                .start(self.raw_path)
+            )
+            raw.awaitTermination()
         held = (
             self._source()
             .writeStream.foreachBatch(self._publish)
