@@ -207,7 +207,8 @@ def test_landed_text_numbers_lines_from_one(spark, tmp_path):
     # Made-up extract lines for the test: a byte-order mark, a carriage return and a blank line.
     (folder / "a.csv").write_text("﻿1,6,2\r\n\n3,6,4\n", encoding="utf-8")
     rows = sorted((r.line_no, r.line) for r in read_landed_text(spark, str(folder)).collect())
-    assert rows == [(1, "﻿1,6,2\r"), (2, ""), (3, "3,6,4")]
+    # The line reader drops a file's leading byte-order mark, as cleaning would.
+    assert rows == [(1, "1,6,2\r"), (2, ""), (3, "3,6,4")]
 
 
 def test_table_lifecycle_steps(spark, small_dir):
