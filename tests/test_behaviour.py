@@ -291,3 +291,20 @@ def test_no_query_plan_evaluates_python(spark, small_dir):
         fn = reports.all_scope_series if name == "series_all_scopes" else getattr(reports, name, None) or getattr(jobs, name)
         plan = plan_text(fn(spark, small_dir))
         assert "EvalPython" not in plan, name
+
+
+def test_landed_text_numbers_lines_across_many_splits(spark, tmp_path):
+    folder = tmp_path / "split"
+    folder.mkdir()
+    # Made-up numbered lines for the test, long enough to span many file splits.
+    lines = [f"{i},6,{i % 19},2026-03-23,08:00:{i % 60:02d}" for i in range(1, 3001)]
+    (folder / "big.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "4096")
+    try:
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > 1
+        rows = sorted((r.line_no, r.line) for r in read_landed_text(spark, str(folder)).collect())
+    finally:
+        spark.conf.set(key, previous)
+    assert rows == list(enumerate(lines, start=1))
