@@ -145,7 +145,11 @@ ROLLUP_CHUNKS = 3
 
 def live_series_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rollup history in chunks; each batch refreshes the toll view of the days it
-    touched. Returns the series table after the stream."""
+    touched. Returns the series table after the stream.
+
+    The landed rollups are partitioned by day, so a refresh reads only the
+    partitions of the days its batch touched.
+    """
     root = workspace.fresh_folder(spark, "live_series")
     plazas = tables.toll_plazas(spark, data_dir)
     history = tables.minute_rollups(spark, data_dir)
@@ -154,15 +158,14 @@ def live_series_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         days = live_series.touched_days(batch)
-        everything = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
-        live_series.refresh(everything, plazas, days, series_path)
+        landed = spark.read.schema(schema).parquet(landing)
+        live_series.refresh(landed, plazas, days, series_path)
 
     chunk = F.pmod(F.xxhash64(*MINUTE_ROLLUP_COLUMNS), F.lit(ROLLUP_CHUNKS))
     for i in range(ROLLUP_CHUNKS):
-        history.where(chunk == i).write.parquet(f"{landing}/chunk-{i}")
+        history.where(chunk == i).write.mode("append").partitionBy("d_date").parquet(landing)
         query = (
             spark.readStream.schema(schema)
-            .option("recursiveFileLookup", "true")
             .parquet(landing)
             .writeStream.foreachBatch(refresh)
             .option("checkpointLocation", f"{root}/checkpoint")

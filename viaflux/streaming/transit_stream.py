@@ -30,12 +30,11 @@ from viaflux.streaming.ingest import stream_landing
 from viaflux.workspace import path_exists
 
 RELEASE_SCHEMA = (
-    "Source long, Destination long, Date string, Time string, AHT long, Travel_Time long, "
-    "poll_start timestamp_ntz, batch_id long"
-)
-STATE_SCHEMA = (
-    "kind string, Date string, Time string, Source long, Destination long, n long, t long, batch_id long"
+    "Source long, Destination long, Time string, AHT long, Travel_Time long, "
+    "poll_start timestamp_ntz, Date string, batch_id long"
 )
+STATE_ROW_SCHEMA = "kind string, Date string, Time string, Source long, Destination long, n long, t long"
+STATE_SCHEMA = STATE_ROW_SCHEMA + ", batch_id long"
 # Batch id under which the final flush publishes.
 FLUSH_BATCH = -1
 
@@ -144,14 +143,17 @@ class TransitStream:
     # ---- one micro-batch ------------------------------------------------------------
 
     def _state_before(self, batch_id: int):
-        """Open keys and partials left by the latest batch before ``batch_id``."""
-        if not path_exists(self.spark, self.state_path):
-            return None, None
-        state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-        last = state.where(F.col("batch_id").between(0, batch_id - 1)).agg(F.max("batch_id")).first()[0]
-        if last is None:
+        """Open keys and partials left by batch ``batch_id - 1``.
+
+        Micro-batch ids are consecutive and every batch writes its state, so
+        the previous state is read straight from its own partition folder;
+        no listing of earlier batches. A batch that left nothing open wrote
+        no folder, which reads as no state.
+        """
+        previous = f"{self.state_path}/batch_id={batch_id - 1}"
+        if batch_id == 0 or not path_exists(self.spark, previous):
             return None, None
-        rows = state.where(F.col("batch_id") == F.lit(last))
+        rows = self.spark.read.schema(STATE_ROW_SCHEMA).parquet(previous)
         keys = rows.where(F.col("kind") == "key").select(*hb.KEY)
         partials = rows.where(F.col("kind") == "partial").select(*hb.KEY, *hb.ROUTE, "n", "t")
         return keys, partials
@@ -169,7 +171,7 @@ class TransitStream:
                 poll_start_of(F.col("release_poll")).alias("poll_start"),
                 F.lit(batch_id).cast("long").alias("batch_id"),
             )
-            _overwrite_partition(out, self.release_path)
+            _overwrite_partition(out, self.release_path, ("Date", "batch_id"))
             state = open_keys.select(
                 F.lit("key").alias("kind"), *hb.KEY, *[F.lit(None).cast("long").alias(c) for c in ("Source", "Destination", "n", "t")]
             ).unionByName(open_partials.select(F.lit("partial").alias("kind"), *hb.KEY, *hb.ROUTE, "n", "t"))
@@ -195,15 +197,19 @@ class TransitStream:
             F.lit(None).cast("timestamp_ntz").alias("poll_start"),
             F.lit(FLUSH_BATCH).cast("long").alias("batch_id"),
         )
-        _overwrite_partition(out, self.release_path)
+        _overwrite_partition(out, self.release_path, ("Date", "batch_id"))
         if self.on_release is not None:
             self.on_release(self, FLUSH_BATCH)
 
     # ---- reading the results ------------------------------------------------------------
 
     def releases(self) -> DataFrame:
-        """Every published row: the aggr columns, ``poll_start`` (NULL for the flush) and ``batch_id``."""
-        return self.spark.read.schema(RELEASE_SCHEMA).parquet(self.release_path)
+        """Every published row: the aggr columns, ``poll_start`` (NULL for the flush) and ``batch_id``.
+
+        The table is partitioned by day, then batch, so day filters prune.
+        """
+        rows = self.spark.read.schema(RELEASE_SCHEMA).parquet(self.release_path)
+        return rows.select(*AGGR_COLUMNS, "poll_start", "batch_id")
 
     def aggr(self) -> DataFrame:
         return self.releases().select(*AGGR_COLUMNS)
@@ -213,11 +219,12 @@ class TransitStream:
         return self.spark.read.schema(RAW).parquet(self.raw_path).select(*RAW_COLUMNS)
 
 
-def _overwrite_partition(rows: DataFrame, path: str) -> None:
-    """Replace the ``batch_id`` partition(s) present in ``rows``; other batches stay."""
+def _overwrite_partition(rows: DataFrame, path: str, partition_by=("batch_id",)) -> None:
+    """Replace the partitions present in ``rows`` (always keyed by ``batch_id``);
+    other batches stay. A replayed batch writes the same partitions again."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partition_by)
         .parquet(path)
     )
