@@ -26,6 +26,19 @@ _SCHEMA = {RAW_TABLE: RAW, AGGR_TABLE: AGGR}
 _COLUMNS = {RAW_TABLE: RAW_COLUMNS, AGGR_TABLE: AGGR_COLUMNS}
 
 
+def _laid_out(table: str, rows: DataFrame) -> DataFrame:
+    """Rows in stored column order, ready for a partitioned write.
+
+    Rollup rows leave their aggregate spread over all days, so they are
+    rebalanced by day first (adaptive execution splits a heavy day and
+    merges light ones) to write a few files per day instead of one per task
+    and day. Raw rows are written as they come: shuffling the fact table
+    would cost more than the files it saves.
+    """
+    ordered = rows.select(*_stored_order(table))
+    return ordered.hint("rebalance", _DAY_COLUMN[table]) if table == AGGR_TABLE else ordered
+
+
 def _stored_order(table: str) -> list:
     """Column order of the stored table: the catalog keeps the partition column last."""
     day = _DAY_COLUMN[table]
@@ -100,7 +113,7 @@ class TransitStore:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows as they are: nothing is deduplicated."""
-        rows.select(*_stored_order(table)).write.insertInto(self.name(table))
+        _laid_out(table, rows).write.insertInto(self.name(table))
 
     def append_raw(self, rows: DataFrame) -> None:
         self.append(RAW_TABLE, rows)
@@ -119,7 +132,7 @@ class TransitStore:
         previous = self.spark.conf.get(key)
         self.spark.conf.set(key, "dynamic")
         try:
-            rows.select(*_stored_order(table)).write.insertInto(self.name(table), overwrite=True)
+            _laid_out(table, rows).write.insertInto(self.name(table), overwrite=True)
         finally:
             self.spark.conf.set(key, previous)
 

@@ -64,9 +64,10 @@ def toll_view(rollups: DataFrame, plazas: DataFrame, days: list) -> DataFrame:
 
 
 def write_days(series: DataFrame, path: str) -> None:
-    """Overwrite exactly the day partitions present in ``series``."""
+    """Overwrite exactly the day partitions present in ``series`` (one file per day)."""
     (
         series.select("plaza", "metric", "t_time", "value", "d_date")
+        .hint("rebalance", "d_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("d_date")

@@ -221,9 +221,12 @@ class TransitStream:
 
 def _overwrite_partition(rows: DataFrame, path: str, partition_by=("batch_id",)) -> None:
     """Replace the partitions present in ``rows`` (always keyed by ``batch_id``);
-    other batches stay. A replayed batch writes the same partitions again."""
+    other batches stay. A replayed batch writes the same partitions again.
+    Rows are first grouped by partition, so each partition gets one file
+    rather than one per task."""
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
