@@ -308,3 +308,22 @@ def test_landed_text_numbers_lines_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set(key, previous)
     assert rows == list(enumerate(lines, start=1))
+
+
+def test_day_scans_prune_to_the_day_partition(spark, small_dir):
+    store = jobs.fresh_store(spark, "prune_test")
+    loading.backfill(store, tables.lane_messages(spark, small_dir), "2026-03-20", "2026-03-25")
+    for df in (store.raw_day("2026-03-23"), store.aggr_day("2026-03-23")):
+        plan = plan_text(df)
+        assert "PartitionFilters: [" in plan and "2026-03-23" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_series_windows_are_partitioned_by_member_and_day(spark, small_dir):
+    import re
+
+    for fn in (reports.hourly_rate_total, reports.travel_minutes_by_route, reports.toll_panel):
+        plan = plan_text(fn(spark, small_dir))
+        specs = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+        assert specs, fn.__name__
+        for spec in specs:
+            assert "plaza" in spec and "d_date" in spec, (fn.__name__, spec)
