@@ -14,7 +14,6 @@ QUERIES = {
     if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")
 }
 QUERIES["jdbc_day_extract"] = reports.day_extract
-QUERIES["series_all_scopes"] = reports.all_scope_series
 
 SQL = oracle_queries()
 NAMES = sorted(SQL)

@@ -17,7 +17,7 @@ from viaflux import workspace
 from viaflux.operators import quality
 from viaflux.operators.rollup import rollup_history_as_aggr
 from viaflux.operators.transits import source_to_raw as conform_source
-from viaflux.plans import loading, tables
+from viaflux.plans import loading, reports, tables
 from viaflux.sources.extracts import csv_scan as parse_lines
 from viaflux.sources.extracts import extract_quarantine as rejected_lines
 from viaflux.sources.store import AGGR_TABLE, RAW_TABLE, TransitStore
@@ -43,8 +43,12 @@ def _all_days(store: TransitStore, messages: DataFrame) -> None:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good landed CSV lines parsed into the sixteen raw columns, with path and line number."""
-    return parse_lines(tables.extract_lines(spark, data_dir))
+    """Good landed CSV lines parsed into the sixteen raw columns, with path and line number;
+    the bad lines go to a quarantine table with their path, line number and text."""
+    lines = tables.extract_lines(spark, data_dir)
+    store = fresh_store(spark, "csv_scan")
+    store.quarantine(rejected_lines(lines))
+    return parse_lines(lines)
 
 
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +156,19 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---- series table -------------------------------------------------------------------
+
+
+def series_all_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every plaza's series at every scope and day to a series table (partitioned by
+    day) and return it read back."""
+    path = f"{workspace.fresh_folder(spark, 'series')}/series"
+    rows = reports.all_scope_series(spark, data_dir)
+    rows.hint("rebalance", "d_date").write.partitionBy("d_date").parquet(path)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    return spark.read.schema(schema).parquet(path).select(*rows.columns)
+
+
 # ---- reports over raw rows ---------------------------------------------------------
 
 
