@@ -1,0 +1,16 @@
+"""Tables written once to the shared folder and read back."""
+
+from pyspark.sql import DataFrame
+
+from viaflux.workspace import fresh_folder
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` from a table of their own, so that later steps don't compute them again.
+
+    The table lies in the folder that all executors share; losing one costs
+    nothing that is already written.
+    """
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
