@@ -91,7 +91,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
     fitted = (
         rows.mapInArrow(extract, "doc_id long, label double, features binary")
-        .groupBy(F.lit(0))
+        .groupBy()
         .applyInArrow(fit, "feature long, weight double")
         .toPandas()
     )
