@@ -4,6 +4,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from viaflux.llm.texts import slices
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 300_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -40,12 +41,13 @@ def splits_at_spaces(definition: str) -> bool:
     )
 
 
+@lru_cache(maxsize=1)
 def text_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """A function from whole texts to their packed ids, without special tokens.
 
     Where the tokenizer allows it, texts are cut before single spaces and each
-    distinct word is encoded once. The words are forgotten when there are more
-    than ``CACHED_WORDS`` at the start of a call.
+    distinct word is encoded once. The first ``CACHED_WORDS`` words, among them
+    nearly all frequent ones, are remembered; a worker keeps them between tasks.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
@@ -61,13 +63,14 @@ def text_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     blank_before_space = re.compile(r"\s ")
 
     def by_word(texts: list[str]) -> list[bytes]:
-        if len(known) > CACHED_WORDS:
-            known.clear()
         words = [[text] if blank_before_space.search(text) else text.split(" ") for text in texts]
         new = list(set().union(*(w[1:] for w in words)) - known.keys())
         known.update(zip(new, whole([" " + word for word in new])))
         heads = whole([w[0] for w in words])
-        return [head + b"".join(map(known.__getitem__, w[1:])) for head, w in zip(heads, words)]
+        ids = [head + b"".join(map(known.__getitem__, w[1:])) for head, w in zip(heads, words)]
+        for word in new[max(0, CACHED_WORDS - len(known) + len(new)) :]:
+            del known[word]
+        return ids
 
     return by_word
 
