@@ -111,7 +111,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             ids = encoder([text or "" for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([x + end for x in ids], pa.binary())], ["doc_id", "ids"]

@@ -14,7 +14,9 @@ from tokenizers import Tokenizer
 
 from viaflux.llm.texts import slices
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
+# How a byte-level vocabulary writes a leading space.
+SPACE = "Ġ"
 
 
 def read_tokenizer(path: str) -> str:
@@ -61,17 +63,30 @@ def text_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
         return whole
     known: dict[str, bytes] = {}
     blank_before_space = re.compile(r"\s ")
+    opens_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens_word[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        """The ids of each word with a space before it; encoded in long runs and cut at the spaces."""
+        runs = ["".join(" " + word for word in words[i : i + 500]) for i in range(0, len(words), 500)]
+        for run in tokenizer.encode_batch_fast(runs, add_special_tokens=False):
+            ids = np.array(run.ids, width)
+            packed, size = ids.tobytes(), ids.itemsize
+            cuts = [*(np.flatnonzero(opens_word[ids]) * size).tolist(), len(packed)]
+            yield from (packed[start:end] for start, end in zip(cuts, cuts[1:]))
 
     def by_word(texts: list[str]) -> list[bytes]:
         words = [[text] if blank_before_space.search(text) else text.split(" ") for text in texts]
-        new = list(set().union(*(w[1:] for w in words)) - known.keys())
-        known.update(zip(new, whole([" " + word for word in new])))
+        new = list(set().union(*(w[1:] for w in words)) - known.keys() - {""})
+        known.update(zip(new, encode_words(new), strict=True))
+        known[""] = last_space
         heads = whole([w[0] for w in words])
         ids = [head + b"".join(map(known.__getitem__, w[1:])) for head, w in zip(heads, words)]
         for word in new[max(0, CACHED_WORDS - len(known) + len(new)) :]:
             del known[word]
         return ids
 
+    (last_space,) = whole([" "])
     return by_word
 
 
@@ -80,7 +95,7 @@ def token_counts(docs: DataFrame, definition: str, id_column: str = "doc_id", te
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, width = text_encoder(definition), np.dtype(width_of(definition)).itemsize
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             sizes = [len(ids) // width for ids in encoder([text or "" for text in batch.column("text").to_pylist()])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
 
