@@ -25,6 +25,7 @@ def bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int, max_to
     upto = np.searchsorted(np.sort(lengths), ends, side="right")
     order = np.argsort(lengths)
     rows = np.concatenate([[0], np.cumsum(counts[order])])[upto]
+    rows[0] = 0  # Empty sequences are padded like the others.
     # Sequences between two ends cost the upper end each; what they fill of it is the same for any choice.
     cost = ends[None, :] * (rows[None, :] - rows[:, None]).astype(float)
     cost[np.tril_indices(len(ends))] = np.inf
