@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 from viaflux.llm.bitmaps import hash_filter, may_hold
 from viaflux.llm.stored import stored
 from viaflux.llm.texts import plain_word, slices, word_hashes
+from viaflux.operators.joins import sized_broadcast
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
@@ -124,7 +125,7 @@ def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     )
     meeting = stored(meeting, "meeting-lines")
     tokens = stored(tokens_of_lines(docs, meeting.select("line").distinct()), "line-tokens")
-    common = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    common = F.size(F.array_intersect("a", "b"))
     found, open_lines, low, high = None, meeting.where("rank > 0"), 0, 1
     while True:
         earlier = meeting.where((F.col("rank") >= low) & (F.col("rank") < high)).select(
@@ -138,11 +139,14 @@ def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
             .select("line", "earlier_line")
             .distinct()
         )
+        # Few pairs are sent to the tokens; otherwise both sides are shuffled.
+        pairs = sized_broadcast(stored(pairs, "line-pairs"))
+        left = tokens.join(pairs, "line").withColumnRenamed("tokens", "a")
+        right = tokens.withColumnsRenamed({"line": "earlier_line", "tokens": "b"}).join(pairs, "earlier_line")
         alike = (
-            pairs.join(tokens.alias("a"), "line")
-            .join(tokens.alias("b"), F.col("earlier_line") == F.col("b.line"))
-            .where(common >= SIMILARITY * (F.size("a.tokens") + F.size("b.tokens") - common) - 1e-9)
-            .groupBy("a.line")
+            left.join(right, ["line", "earlier_line"])
+            .where(common >= SIMILARITY * (F.size("a") + F.size("b") - common) - 1e-9)
+            .groupBy("line")
             .agg(F.min("earlier_line").alias("earlier"))
         )
         alike = stored(alike, "similar-lines")
