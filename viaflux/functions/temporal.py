@@ -16,12 +16,12 @@ ZERO_DATE = "0000-00-00"
 
 # Shapes accepted when a stored date and time are parsed back into a stamp:
 # four-digit year, then one or two digits for every other field, integer seconds.
-_DATE_SHAPE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_TIME_SHAPE = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_DATE_SHAPE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_TIME_SHAPE = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 # A stored minute key that the series accept: zero-padded HH:mm.
-_HHMM_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
-_ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_HHMM_SHAPE = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
+_ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _c(col) -> Column:

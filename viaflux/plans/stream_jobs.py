@@ -24,7 +24,7 @@ from viaflux.streaming.ingest import Ingest, stream_landing, window_ends
 from viaflux.streaming.transit_stream import FLUSH_BATCH, TransitStream
 
 # Landing rounds of a catch-up run; the second is landed as after a crash.
-ROUNDS = 2
+ROUNDS = 3
 CRASHED_ROUND = 1
 MAIN_STATION = 6
 

@@ -65,6 +65,14 @@ def day_extract(
     return rows.select("indice", *SOURCE_TRANSIT_COLUMNS).orderBy("t_hora_c")
 
 
+def typed_messages(source: DataFrame) -> DataFrame:
+    """The known columns of ``source`` under their own names and types, found in any letter case."""
+    present = {name.lower() for name in source.columns}
+    return source.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LANE_MESSAGES.fields if f.name.lower() in present]
+    )
+
+
 def jdbc_day_extract(
     spark: SparkSession,
     url: str,
@@ -105,11 +113,5 @@ def jdbc_day_extract(
         numPartitions=max(1, min(num_partitions, hi - lo + 1)),
         properties=props,
     )
-    typed = source.select(
-        *[
-            F.col(f.name).cast(f.dataType).alias(f.name)
-            for f in LANE_MESSAGES.fields
-            if f.name in source.columns
-        ]
-    )
+    typed = typed_messages(source)
     return day_extract(typed, day, cursor, station, lane_limit)

@@ -85,22 +85,29 @@ class Ingest:
         )
         return with_poll_start(rows).select(*LANDED_COLUMNS)
 
+    def recover(self, window_end: dt.datetime) -> int:
+        """Commit what was landed but not committed before a crash; returns the cursor."""
+        cursor = self.cursor()
+        if path_exists(self.spark, self.landing):
+            top = self.landed().where(F.col("indice") > F.lit(cursor)).agg(F.max("indice")).first()[0]
+            if top is not None:
+                cursor = int(top)
+                self._commit(window_end, cursor)
+        return cursor
+
     def land(self, source: DataFrame, window_end: dt.datetime, commit: bool = True) -> int:
         """Land the poll ending at ``window_end`` (a whole minute) and commit the cursor.
 
+        Increments that a crash left uncommitted are committed first, so that
+        a restart at any later minute lands no row again.
         Returns the number of rows landed (0 for an empty poll). With
         ``commit=False`` the cursor is left uncommitted, as after a crash.
         """
         if window_end.second or window_end.microsecond:
             raise ValueError("a poll window ends on a whole minute")
         path = self.increment_path(window_end)
-        cursor = self.cursor()
+        cursor = self.recover(window_end)
         if path_exists(self.spark, f"{path}/_SUCCESS"):
-            landed = self.spark.read.schema(landed_schema()).parquet(path)
-            stats = landed.agg(F.count(F.lit(1)), F.max("indice")).first()
-            n, top = int(stats[0]), stats[1]
-            if top is not None and int(top) > cursor and commit:
-                self._commit(window_end, int(top))
             return 0
         rows = self.pending(source, window_end, cursor)
         stats = rows.agg(F.count(F.lit(1)), F.max("indice")).first()
