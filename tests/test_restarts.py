@@ -5,9 +5,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from viaflux.functions import temporal
+from viaflux.operators.rollup import compact_aggr, route_minute_rollup
+from viaflux.operators.transits import source_to_raw
 from viaflux.plans import tables
-from viaflux.sources.lane_messages import typed_messages
+from viaflux.sources.lane_messages import transit_filter, typed_messages
 from viaflux.streaming.ingest import Ingest
+from viaflux.streaming.transit_stream import TransitStream
 from viaflux.workspace import fresh_folder
 
 
@@ -23,6 +26,49 @@ def test_restart_at_a_later_minute_lands_each_message_once(spark, small_dir):
     assert restarted.land(messages, dt.datetime(2026, 5, 2)) == 0
 
 
+def test_a_half_written_increment_and_an_empty_first_poll_stop_nothing(spark, small_dir):
+    root = fresh_folder(spark, "restart-test")
+    messages = tables.lane_messages(spark, small_dir)
+    ingest = Ingest(spark, f"{root}/landing", f"{root}/state")
+    assert ingest.land(messages, dt.datetime(2000, 1, 1)) == 0
+    TransitStream(spark, f"{root}/landing", f"{root}/stream").run_available()
+    # What a crash in the middle of a write leaves behind.
+    messages.limit(5).write.parquet(f"{root}/landing/_staged-before-a-crash")
+    landed = ingest.land(messages, dt.datetime(2026, 5, 1))
+    assert landed == ingest.landed().count() == transit_filter(messages).count()
+
+
+def test_stopping_with_a_flush_and_starting_again_counts_each_vehicle_once(spark, small_dir):
+    root = fresh_folder(spark, "restart-test")
+    messages = tables.lane_messages(spark, small_dir)
+    ingest = Ingest(spark, f"{root}/landing", f"{root}/state")
+    for end in (dt.datetime(2026, 3, 20), dt.datetime(2026, 5, 1)):
+        assert ingest.land(messages, end) > 0
+        stream = TransitStream(spark, f"{root}/landing", f"{root}/stream", write_raw=False)
+        stream.run_available()
+        stream.flush()
+    published, expected = compact_aggr(stream.aggr()), route_minute_rollup(source_to_raw(messages))
+    assert published.exceptAll(expected).isEmpty()
+    assert expected.exceptAll(published).isEmpty()
+
+
+def test_polling_lands_every_minute_across_midnight(spark):
+    clock = [dt.datetime(2026, 3, 20, 23, 58, 30)]
+    ends = []
+
+    class Recorder(Ingest):
+        def land(self, source, window_end, commit=True):
+            ends.append(window_end)
+
+    def sleep(seconds):
+        clock[0] += dt.timedelta(seconds=seconds)
+
+    Recorder(spark, "landing", "state").poll(
+        lambda: None, stopped=lambda: len(ends) == 3, now=lambda: clock[0], sleep=sleep
+    )
+    assert ends == [dt.datetime(2026, 3, 20, 23, 58), dt.datetime(2026, 3, 20, 23, 59), dt.datetime(2026, 3, 21)]
+
+
 def test_a_minute_followed_by_a_newline_is_not_a_minute(spark):
     checks = [F.lit(text).rlike(temporal._HHMM_SHAPE) for text in ("08:05", "08:05\n")]
     assert tuple(spark.range(1).select(*checks).first()) == (True, False)

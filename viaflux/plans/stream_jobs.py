@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of input tables, run as catch-up runs.
 
 The source table stands in for the relational source. Each job lands the
-source's rows in two poll windows spread over the whole span of
+source's rows in three poll windows spread over the whole span of
 ``ts_received`` (one window is landed as after a crash, without committing
 its cursor, and then landed again), and after each landing restarts the
 streaming queries from their checkpoints with an available-now trigger, so
@@ -21,7 +21,7 @@ from viaflux.plans import tables
 from viaflux.schemas import AGGR_COLUMNS, MINUTE_ROLLUP_COLUMNS
 from viaflux.streaming import live_series, rollup_stream
 from viaflux.streaming.ingest import Ingest, stream_landing, window_ends
-from viaflux.streaming.transit_stream import FLUSH_BATCH, TransitStream
+from viaflux.streaming.transit_stream import TransitStream
 
 # Landing rounds of a catch-up run; the second is landed as after a crash.
 ROUNDS = 3
@@ -88,13 +88,13 @@ def stream_raw_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_holdback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rollups the stream published during its polls, with the poll that released them."""
     rel = _transit_stream(spark, data_dir, "holdback", write_raw=False).releases()
-    return rel.where(F.col("batch_id") != FLUSH_BATCH).select("poll_start", *AGGR_COLUMNS)
+    return rel.where(F.col("batch_id") >= 0).select("poll_start", *AGGR_COLUMNS)
 
 
 def stream_final_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rollups published by the final flush after the last poll."""
     rel = _transit_stream(spark, data_dir, "flush", write_raw=False).releases()
-    return rel.where(F.col("batch_id") == FLUSH_BATCH).select(*AGGR_COLUMNS)
+    return rel.where(F.col("batch_id") < 0).select(*AGGR_COLUMNS)
 
 
 def stream_transit_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ the landing area, named by the poll's window end; then the cursor log gets
 one row (window end, new cursor). A downstream Structured Streaming query
 reads the landing area as a file stream.
 
-Restart safety: an increment's folder is named by its window end and the
-rows it holds are fixed by (cursor, window end), so a rerun after a crash
-between landing and committing finds the complete folder, reads the cursor
-from it and commits it, landing nothing twice. A poll with no new rows lands
-nothing and leaves the cursor where it is.
+Restart safety: an increment is written under a hidden name and moved to its
+own in one step, so the landing area only ever shows whole increments. A
+rerun after a crash between landing and committing reads the cursor from what
+was landed and commits it, landing nothing twice. A poll with no new rows
+lands nothing and leaves the cursor where it is.
 
 Each row keeps every source column and gains ``poll_start``: the start of
 the 60-second window, on a whole minute, in which it was received. A
@@ -23,14 +23,18 @@ catch-up run (one increment covering many windows) keeps each row's own
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viaflux.schemas import LANE_MESSAGES
-from viaflux.workspace import path_exists
 from viaflux.sources.lane_messages import DEFAULT_LANE_LIMIT, DEFAULT_STATION, transit_condition
+from viaflux.workspace import make_folder, move_folder, path_exists, remove_made_folder
 
+POLL_SECONDS = 60
 CURSOR_SCHEMA = "window_end timestamp_ntz, cursor long"
 LANDED_COLUMNS = [f.name for f in LANE_MESSAGES.fields] + ["poll_start"]
 
@@ -106,19 +110,41 @@ class Ingest:
         if window_end.second or window_end.microsecond:
             raise ValueError("a poll window ends on a whole minute")
         path = self.increment_path(window_end)
+        make_folder(self.spark, self.landing)
         cursor = self.recover(window_end)
-        if path_exists(self.spark, f"{path}/_SUCCESS"):
+        if path_exists(self.spark, path):
             return 0
-        rows = self.pending(source, window_end, cursor)
-        stats = rows.agg(F.count(F.lit(1)), F.max("indice")).first()
-        n, top = int(stats[0]), stats[1]
+        # Readers skip names that start with an underscore.
+        staged = f"{self.landing}/_staged-{uuid.uuid4().hex}"
+        self.pending(source, window_end, cursor).write.parquet(staged)
+        rows = self.spark.read.schema(landed_schema()).parquet(staged)
+        n, top = rows.agg(F.count(F.lit(1)), F.max("indice")).first()
         if n == 0:
+            remove_made_folder(self.spark, staged)
             return 0
-        rows.where(F.col("indice") <= F.lit(int(top))).write.mode("errorifexists").parquet(path)
+        move_folder(self.spark, staged, path)
         if commit:
             self._commit(window_end, int(top))
         return n
 
+    def poll(
+        self,
+        read_source: Callable[[], DataFrame],
+        stopped: Callable[[], bool] = lambda: False,
+        now: Callable[[], dt.datetime] = dt.datetime.now,
+        sleep: Callable[[float], None] = time.sleep,
+    ) -> None:
+        """Land what each minute brought once it has ended, until ``stopped`` says so.
+
+        ``now`` is the wall clock that stamps ``ts_received``. A poll that
+        takes longer than a minute delays the next one, which then takes the
+        rows of all minutes since.
+        """
+        while not stopped():
+            self.land(read_source(), now().replace(second=0, microsecond=0))
+            at = now()
+            sleep(POLL_SECONDS - at.second - at.microsecond / 1e6)
+
     def _commit(self, window_end: dt.datetime, cursor: int) -> None:
         row = self.spark.createDataFrame([(window_end, cursor)], CURSOR_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.cursor_log)

@@ -35,8 +35,11 @@ RELEASE_SCHEMA = (
 )
 STATE_ROW_SCHEMA = "kind string, Date string, Time string, Source long, Destination long, n long, t long"
 STATE_SCHEMA = STATE_ROW_SCHEMA + ", batch_id long"
-# Batch id under which the final flush publishes.
-FLUSH_BATCH = -1
+
+
+def flush_id(last_batch: int) -> int:
+    """The negative batch id under which the flush after batch ``last_batch`` publishes."""
+    return -1 - last_batch
 
 
 def poll_of(poll_start: Column) -> Column:
@@ -153,6 +156,10 @@ class TransitStream:
         previous = f"{self.state_path}/batch_id={batch_id - 1}"
         if batch_id == 0 or not path_exists(self.spark, previous):
             return None, None
+        if path_exists(self.spark, f"{self.state_path}/batch_id={flush_id(batch_id - 1)}"):
+            # A flush took all that was open; one that a crash cut short is completed here.
+            self._publish_open(batch_id - 1)
+            return None, None
         rows = self.spark.read.schema(STATE_ROW_SCHEMA).parquet(previous)
         keys = rows.where(F.col("kind") == "key").select(*hb.KEY)
         partials = rows.where(F.col("kind") == "partial").select(*hb.KEY, *hb.ROUTE, "n", "t")
@@ -184,22 +191,33 @@ class TransitStream:
     # ---- stopping for good --------------------------------------------------------------
 
     def flush(self) -> None:
-        """Publish every bucket the hold-back still keeps open (after the last batch)."""
+        """Publish every bucket the hold-back still keeps open (after the last batch).
+
+        The stream may be started again later; it then begins without open buckets.
+        """
         if not path_exists(self.spark, self.state_path):
             return
         state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
         last = state.where(F.col("batch_id") >= 0).agg(F.max("batch_id")).first()[0]
         if last is None:
             return
-        partials = state.where((F.col("batch_id") == F.lit(last)) & (F.col("kind") == "partial"))
+        # The record comes first: a restart that finds it completes the flush.
+        record = self.spark.createDataFrame([("flush", *[None] * 6, flush_id(last))], STATE_SCHEMA)
+        _overwrite_partition(record, self.state_path)
+        self._publish_open(last)
+
+    def _publish_open(self, last: int) -> None:
+        """Publish what batch ``last`` left open; doing so again changes nothing."""
+        rows = self.spark.read.schema(STATE_ROW_SCHEMA).parquet(f"{self.state_path}/batch_id={last}")
+        partials = rows.where(F.col("kind") == "partial")
         out = hb.flush(partials.select(*hb.KEY, *hb.ROUTE, "n", "t")).select(
             *AGGR_COLUMNS,
             F.lit(None).cast("timestamp_ntz").alias("poll_start"),
-            F.lit(FLUSH_BATCH).cast("long").alias("batch_id"),
+            F.lit(flush_id(last)).cast("long").alias("batch_id"),
         )
         _overwrite_partition(out, self.release_path, ("Date", "batch_id"))
         if self.on_release is not None:
-            self.on_release(self, FLUSH_BATCH)
+            self.on_release(self, flush_id(last))
 
     # ---- reading the results ------------------------------------------------------------
 

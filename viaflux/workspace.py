@@ -38,6 +38,31 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """A path and its file system, as the cluster's storage layer knows them."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, where absent."""
+    files, folder = _located(spark, path)
+    files.mkdirs(folder)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final name in one step, so that readers see all of it or nothing."""
+    files, folder = _located(spark, source)
+    if not files.rename(folder, _located(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_made_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has just made."""
+    files, folder = _located(spark, path)
+    files.delete(folder, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (a Spark read of it resolves)."""
     try:
