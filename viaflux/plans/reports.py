@@ -7,7 +7,7 @@ tables - and returns a lazy DataFrame over the whole tables.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viaflux.operators import panels, rollup, series, transits
+from viaflux.operators import arrivals, panels, rollup, routes, series, transits
 from viaflux.operators.series import MEMBER_COLUMNS
 from viaflux.plans import tables
 from viaflux.sources import lane_messages as lm
@@ -123,6 +123,32 @@ def hourly_rate_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("plaza", "d_date", "t_time", "vehicles_per_hour")
 
 
+# ---- arrivals and routes ------------------------------------------------------
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late lane messages arrive per station and day, to choose the live load's hold-back."""
+    return arrivals.late_arrival_profile(tables.lane_messages(spark, data_dir))
+
+
+def missing_message_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message numbers that never arrived from a lane, to be requested again."""
+    return arrivals.missing_message_ranges(tables.lane_messages(spark, data_dir))
+
+
+def plaza_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per plaza and day with the share of each catalog route."""
+    return routes.plaza_daily_totals(tables.minute_rollups(spark, data_dir), tables.toll_plazas(spark, data_dir))
+
+
+def route_travel_time_percentiles(
+    spark: SparkSession, data_dir: str, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """Median and 90th-percentile travel minutes per route and hour of day."""
+    messages, plazas = tables.lane_messages(spark, data_dir), tables.toll_plazas(spark, data_dir)
+    return routes.route_travel_time_percentiles(messages, plazas, first_day, last_day)
+
+
 # ---- stored rollup history and series ---------------------------------------
 
 
