@@ -13,8 +13,8 @@ Two Structured Streaming queries read the landing area of ``ingest.Ingest``:
   failure reads the same earlier state and overwrites the same partitions,
   so releases are exact once.
 
-A final flush publishes every bucket still open, so nothing is lost when
-the stream is stopped for good. ``on_release`` lets a caller act on the days
+A flush publishes every bucket still open, so nothing is lost when the stream
+is stopped. ``on_release`` lets a caller act on the days
 each batch published (the live series refresh uses it).
 """
 
