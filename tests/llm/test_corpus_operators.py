@@ -12,11 +12,13 @@ from base64 import b32encode
 from hashlib import sha1
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from viaflux.llm import arc, decontam, huffman, linejoin, linequality, packing, sharding, simhash, toxicity, urlrules
 from viaflux.llm.numbering import number_rows
+from viaflux.llm.texts import plain_words, string_hashes, word_hashes
 from viaflux.llm.tokens import text_encoder
 from viaflux.llm.urlrules import UrlRule
 from viaflux.workspace import fresh_folder
@@ -275,3 +277,14 @@ def test_masks_hit_any_thirteen_words_with_two_substituted():
     masks = [[i for i, kept in enumerate(mask) if kept == "1"] for mask in decontam.MASKS]
     for changed in itertools.combinations(range(13), 2):
         assert any(not {at + i for i in mask} & {*changed} for mask in masks for at in range(13 - mask[-1]))
+
+
+def test_word_hashes_depend_on_the_whole_word_and_nothing_else():
+    words = ["a", "b", "ab", "ba", "aa", "", "é", "word", "words", "x" * 3000]
+    hashes = string_hashes(pa.array(words))
+    assert len(set(hashes.tolist())) == len(words)
+    assert string_hashes(pa.array(["skipped", *words, "left"]).slice(1, len(words))).tolist() == hashes.tolist()
+    assert string_hashes(pa.array([], pa.string())).tolist() == []
+    found, starts = word_hashes(pa.array(["(Word) ab", None, "", "word,"]), plain_words)
+    assert starts.tolist() == [0, 2, 2, 2, 3]
+    assert found[0] == found[2] == hashes[7]

@@ -17,7 +17,7 @@ from pyspark.sql.functions import pandas_udf
 
 from viaflux.llm.bitmaps import hash_filter, may_hold
 from viaflux.llm.stored import stored
-from viaflux.llm.texts import plain_word, slices, word_hashes
+from viaflux.llm.texts import plain_words, slices, word_hashes
 
 MASKS = ("1110111", "111001011")
 MIN_WORDS = 13
@@ -47,7 +47,7 @@ def _with_seeds(rows: DataFrame, key: str, allowed: np.ndarray | None = None) ->
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words, starts = word_hashes(batch.column("text"), plain_word)
+            words, starts = word_hashes(batch.column("text"), plain_words)
             found, places = seeds(words, np.repeat(np.arange(batch.num_rows), np.diff(starts)))
             if allowed is not None:
                 hit = may_hold(allowed, found)

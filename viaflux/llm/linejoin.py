@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from viaflux.llm.bitmaps import hash_filter, may_hold
 from viaflux.llm.stored import stored
-from viaflux.llm.texts import plain_word, slices, word_hashes
+from viaflux.llm.texts import plain_words, slices, word_hashes
 from viaflux.operators.joins import sized_broadcast
 
 SIMILARITY = 0.8
@@ -38,7 +38,7 @@ def line_tokens(texts: pa.Array, allowed: np.ndarray | None = None) -> tuple[np.
     if allowed is not None:
         chosen = may_hold(allowed, keys)
         lines, keys = lines.take(pa.array(chosen)), keys[chosen]
-    words, starts = word_hashes(lines, plain_word)
+    words, starts = word_hashes(lines, plain_words)
     owner = np.repeat(np.arange(len(lines)), np.diff(starts))
     count = max(0, len(words) - SHINGLE_WORDS + 1)
     mixed = np.zeros(count, np.uint64)

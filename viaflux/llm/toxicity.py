@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viaflux.llm.texts import plain_word, slices, word_hashes
+from viaflux.llm.texts import plain_words, slices, word_hashes
 
 BITS = 18
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 5.0, 1.0
@@ -24,7 +24,7 @@ MAX_TRAINING_ROWS = 30_000
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of all texts, repeats included, and the text each belongs to."""
-    words, starts = word_hashes(texts, plain_word)
+    words, starts = word_hashes(texts, plain_words)
     owner = np.repeat(np.arange(len(texts)), np.diff(starts))
     features, owners = [words], [owner]
     for gap, salt in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F)):
