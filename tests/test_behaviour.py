@@ -11,7 +11,9 @@ from viaflux.operators import quality
 from viaflux.operators.rollup import route_minute_rollup
 from viaflux.operators.transits import source_raw, source_to_raw, with_travel_time
 from viaflux.plans import jobs, loading, reports, stream_jobs, tables
+from viaflux.schemas import AGGR
 from viaflux.sources.extracts import csv_scan, extract_quarantine, read_landed_text
+from viaflux.sources.store import TransitStore
 from viaflux.streaming import holdback as hb
 from viaflux.streaming.ingest import Ingest
 from viaflux.streaming.transit_stream import poll_of
@@ -172,6 +174,28 @@ def test_reload_of_a_day_without_source_rows_clears_it(spark, small_dir):
     assert store.aggr().where(F.col("Date") == "2030-01-01").count() == 0
 
 
+def test_replacing_days_computes_the_new_rows_once(spark):
+    store = TransitStore(spark, "replaced_once").create()
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    made = [(14, 31, "2026-03-02", "08:00", 2, 60), (14, 31, "2026-03-04", "08:01", 1, 0)]
+    old = spark.createDataFrame([(14, 31, f"2026-03-0{day}", "09:00", 1, 0) for day in (2, 3, 5)], AGGR)
+    store.append_aggr(old)
+    store.replace_days("aggr", spark.createDataFrame(made, AGGR).mapInArrow(count, AGGR), ["2026-03-02", "2026-03-03", "2026-03-04"])
+    assert passed.value == len(made)
+    assert sorted(r["Date"] + r["Time"] for r in store.aggr().collect()) == ["2026-03-0208:00", "2026-03-0408:01", "2026-03-0509:00"]
+
+
+@pytest.mark.parametrize("report", [reports.release_oldest_buckets, reports.hourly_rate_from_source])
+def test_rollups_used_twice_are_read_back_not_computed_again(spark, small_dir, report):
+    assert not [file for file in report(spark, small_dir).inputFiles() if "lane_messages" in file]
+
+
 def test_backfill_with_start_not_before_today_changes_nothing(spark, small_dir):
     store = jobs.fresh_store(spark, "empty_backfill")
     messages = tables.lane_messages(spark, small_dir)

@@ -15,12 +15,13 @@ from viaflux.operators.joins import sized_broadcast
 from viaflux.operators.transits import source_raw
 from viaflux.schemas import AGGR_COLUMNS
 from viaflux.sources.lane_messages import DEFAULT_LANE_LIMIT, transit_condition
+from viaflux.workspace import stored
 
 KEYS = ["Date", "Time", "Source", "Destination"]
 
 
-def _grouping_keys(raw: DataFrame, keep=()) -> DataFrame:
-    """Raw rows with their rollup key; rows with any NULL key part are left out."""
+def _minute_keys(raw: DataFrame, keep=()) -> DataFrame:
+    """Raw rows with their rollup key; rows without a date or time are left out."""
     keyed = raw.select(
         *keep,
         F.col("D_Date").alias("Date"),
@@ -30,12 +31,17 @@ def _grouping_keys(raw: DataFrame, keep=()) -> DataFrame:
         "N_Message",
         "Travel_Time_Second",
     )
-    return keyed.where(
-        F.col("Date").isNotNull()
-        & F.col("Time").isNotNull()
-        & F.col("Source").isNotNull()
-        & F.col("Destination").isNotNull()
-    )
+    return keyed.where(F.col("Date").isNotNull() & F.col("Time").isNotNull())
+
+
+def _with_route(rows: DataFrame) -> DataFrame:
+    """Rows whose route is known at both ends."""
+    return rows.where(F.col("Source").isNotNull() & F.col("Destination").isNotNull())
+
+
+def _grouping_keys(raw: DataFrame, keep=()) -> DataFrame:
+    """Raw rows with their rollup key; rows with any NULL key part are left out."""
+    return _with_route(_minute_keys(raw, keep))
 
 
 def vehicle_count():
@@ -128,12 +134,13 @@ def release_oldest_buckets(raw: DataFrame, hold_back: int = 5) -> DataFrame:
     """Rollups of every bucket except the ``hold_back`` newest, with their release rank.
 
     ``hold_back = 0`` releases everything. Buckets holding only NULL-route
-    rows take a rank but give no rows.
+    rows take a rank but give no rows. The raw rows are read once: buckets and
+    rollups both come from a stored rollup that keeps NULL routes.
     """
-    ranked = rank_buckets(minute_buckets(raw))
+    by_minute = stored(_minute_keys(raw).groupBy(*KEYS).agg(vehicle_count(), fastest_positive()), "minute-rollup")
+    ranked = rank_buckets(by_minute.select("Date", "Time").distinct())
     released = ranked.where(F.col("release_rank") <= F.col("n_buckets") - F.lit(hold_back))
-    rolled = route_minute_rollup(raw)
-    out = rolled.join(released.select("Date", "Time", "release_rank"), ["Date", "Time"])
+    out = _with_route(by_minute).join(released.select("Date", "Time", "release_rank"), ["Date", "Time"])
     return out.select("release_rank", *AGGR_COLUMNS)
 
 

@@ -8,9 +8,9 @@
 * ``export_csv``: one day's normalised extract as headerless CSV files that
   ``load_csv`` reads back; no table is touched.
 
-Each job writes raw first and builds the rollup from the raw rows it wrote,
-read back from their day partitions, so the rollup never recomputes travel
-times and only the rollup's aggregate shuffles.
+Each job writes its raw rows first and builds the rollup from what it wrote,
+so the rollup never parses a line or computes a travel time again and only
+its aggregate shuffles.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from viaflux.schemas import RAW_TRANSIT_COLUMNS
 from viaflux.sources.extracts import csv_scan, extract_quarantine
 from viaflux.sources.lane_messages import DEFAULT_LANE_LIMIT, DEFAULT_STATION, transit_filter
 from viaflux.sources.store import AGGR_TABLE, RAW_TABLE, TransitStore
+from viaflux.workspace import stored
 
 
 def load_csv(store: TransitStore, lines: DataFrame) -> None:
@@ -38,7 +39,7 @@ def load_csv(store: TransitStore, lines: DataFrame) -> None:
     so an unpadded date forms its own day.
     """
     store.create()
-    raw = with_travel_time(csv_scan(lines))
+    raw = stored(with_travel_time(csv_scan(lines)), "extract-transits")
     store.append_raw(raw)
     store.append_aggr(route_minute_rollup(raw))
     store.quarantine(extract_quarantine(lines))

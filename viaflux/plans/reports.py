@@ -12,6 +12,7 @@ from viaflux.operators.series import MEMBER_COLUMNS
 from viaflux.plans import tables
 from viaflux.sources import lane_messages as lm
 from viaflux.sources.topology import route_catalog as catalog_of
+from viaflux.workspace import stored
 
 DEFAULT_DAY = "2026-03-23"
 DEFAULT_SCOPE_SOURCE = 14
@@ -106,10 +107,13 @@ def plaza_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_rate_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From source rows straight to each plaza's vehicles-per-hour series."""
+    """From source rows straight to each plaza's vehicles-per-hour series.
+
+    The rollup is stored first, as the series takes both its days and its values from it.
+    """
     messages = tables.lane_messages(spark, data_dir)
     plazas = tables.toll_plazas(spark, data_dir)
-    rolled = rollup.plaza_minute_rollup(messages, plazas)
+    rolled = stored(rollup.plaza_minute_rollup(messages, plazas), "plaza-rollup")
     as_history = rolled.select(
         F.col("plaza").alias("station_plaza"),
         F.col("Source").alias("n_source"),

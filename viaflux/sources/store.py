@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viaflux.schemas import AGGR, AGGR_COLUMNS, RAW, RAW_COLUMNS
+from viaflux.workspace import stored
 
 RAW_TABLE = "raw"
 AGGR_TABLE = "aggr"
@@ -147,8 +148,10 @@ class TransitStore:
         """Make ``days`` of ``table`` hold exactly ``rows``.
 
         Days with rows are overwritten in one write; listed days that now have
-        no rows are dropped, so an empty day ends up empty.
+        no rows are dropped, so an empty day ends up empty. The rows are staged
+        first: a live source is read once, as a second read could see other rows.
         """
+        rows = stored(rows, "replaced-days")
         self.overwrite_days(table, rows)
         # The distinct days of the new rows: at most len(days) values.
         written = {r[0] for r in rows.select(_DAY_COLUMN[table]).distinct().collect()}
