@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from viaflux.llm.bitmaps import hash_filter, may_hold
-from viaflux.llm.stored import stored
 from viaflux.llm.texts import plain_words, slices, word_hashes
 from viaflux.operators.joins import sized_broadcast
+from viaflux.workspace import stored
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 RARITY_BITS = 16
+# Matches lines of at least SHINGLE_WORDS words without reading on or going back.
+ENOUGH_WORDS = rf"\A[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{SHINGLE_WORDS - 1}}}[^\x20\x09-\x0D]"
 
 
 def line_tokens(texts: pa.Array, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,7 +167,7 @@ def removed_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text")).where(
-        F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= SHINGLE_WORDS
+        F.col("text").rlike(ENOUGH_WORDS)
     )
     lines = stored(lines.select("doc_id", "line_no", F.xxhash64("text").alias("line")), "lines")
     firsts = (
