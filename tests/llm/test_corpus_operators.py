@@ -229,6 +229,18 @@ def test_quality_counts_and_verdicts(docs, texts):
     assert kept.columns == docs.columns and 0 < kept.count() < len(texts)
 
 
+def test_kept_documents_lose_exactly_the_lines_that_fail(spark):
+    rng = random.Random(2)
+    good = [sentence(rng, 15) for _ in range(6)]
+    # Boilerplate, navigation and symbols made up for this test.
+    bad = ["All rights reserved.", "Home | News | Sport | Contact", "menu", "## $$ %%"]
+    mixed = "\n".join([bad[0], good[0], "", bad[1], *good[1:4], bad[2], " ", *good[4:], bad[3], bad[0]])
+    rows = [(1, mixed, "a"), (2, "\n".join(good), "b"), (3, "\n".join(bad), "c"), (4, None, "d")]
+    kept = linequality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, failed string"))
+    left = "\n".join([good[0], "", *good[1:4], " ", *good[4:]])
+    assert sorted(map(tuple, kept.collect())) == [(1, left, "a"), (2, "\n".join(good), "b")]
+
+
 def test_line_dedup_equals_brute_force(spark):
     rng = random.Random(3)
     lines = [sentence(rng, rng.randint(3, 60)) for _ in range(80)]

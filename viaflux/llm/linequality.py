@@ -63,12 +63,20 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
-def judge(text: str | None) -> dict:
-    """The counts and the verdict of one document; a null is an empty text."""
+def failed_lines(text: str | None) -> list[str]:
+    """The lines of a text that are taken out; blank lines stay."""
+    return [x for x in (text or "").split("\n") if x.strip(SPACES) and line_fault(x)]
+
+
+def judge(text: str | None, failed: list[str] | None = None) -> dict:
+    """The counts and the verdict of one document; a null is an empty text.
+
+    ``failed`` are its ``failed_lines``, if they are known already.
+    """
     text = text or ""
     words = text.encode("utf-8", "replace").split()
     lines = [x for x in text.split("\n") if x.strip(SPACES)]
-    failed = [x for x in lines if line_fault(x)]
+    failed = failed_lines(text) if failed is None else failed
     repeated = repeated_words(words)
     lost = sum(map(len, failed))
     base = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEAT_PERCENT * len(words)
@@ -106,14 +114,24 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def keep_good_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, unchanged and with all their columns.
+    """The rows of ``docs`` that the rules keep, with all their columns and without the lines that fail.
 
-    Works on whatever columns ``docs`` has, in one pass and without a shuffle.
+    The other lines of a text stay as they are, blank ones included. Works on whatever columns ``docs`` has, in one pass and without a shuffle.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([judge(t.as_py())["kept"] for t in batch.column(place)], pa.bool_()))
+            kept, texts = [], []
+            for text in batch.column(place).to_pylist():
+                failed = failed_lines(text)
+                kept.append(judge(text, failed)["kept"])
+                if kept[-1]:
+                    gone = set(failed)
+                    texts.append("\n".join(x for x in text.split("\n") if x not in gone) if gone else text)
+            field = batch.schema.field(place)
+            columns = batch.filter(pa.array(kept, pa.bool_())).columns
+            columns[place] = pa.array(texts, field.type)
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
     place = docs.columns.index(text_column)
     return docs.mapInArrow(run, docs.schema)
