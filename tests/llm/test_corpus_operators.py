@@ -285,10 +285,35 @@ def test_decontamination_tolerates_substitutions(spark):
     assert decontam.contaminated_passages(docs, bench.where("false")).count() == 0
 
 
-def test_masks_hit_any_thirteen_words_with_two_substituted():
-    masks = [[i for i, kept in enumerate(mask) if kept == "1"] for mask in decontam.MASKS]
-    for changed in itertools.combinations(range(13), 2):
-        assert any(not {at + i for i in mask} & {*changed} for mask in masks for at in range(13 - mask[-1]))
+def test_masks_hit_any_stretch_with_a_fifth_substituted():
+    # Longer stretches can be cut into pieces of these lengths, one of which has at most a fifth substituted.
+    for length in range(13, 26):
+        seeds = [int(mask, 2) << at for mask in decontam.MASKS for at in range(length - len(mask) + 1)]
+        for changed in itertools.combinations([1 << i for i in range(length)], length // 5):
+            assert any(not seed & sum(changed) for seed in seeds)
+
+
+def test_short_items_are_found_with_every_allowed_substitution(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(13, 21)}
+    texts, want = [], {}
+    for n, words in items.items():
+        for changed in itertools.chain.from_iterable(itertools.combinations(range(n), k) for k in range(n // 5 + 1)):
+            want[len(texts), n] = (2, n, n - len(changed))
+            texts.append(" ".join(["some", "text", *("other" if i in changed else w for i, w in enumerate(words)), "more"]))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = decontam.contaminated_passages(docs, bench).collect()
+    assert {(r.doc_id, r.item_id): (r.start, r.n_words, r.n_equal) for r in found} == want
+
+
+def test_overlap_is_the_longest_with_a_fifth_substituted():
+    rng = np.random.default_rng(7)
+    for _ in range(200):
+        equal = rng.random(rng.integers(1, 40)) < 0.75
+        spans = [(b - a, -a) for a in range(len(equal)) for b in range(a, len(equal) + 1) if 5 * (~equal[a:b]).sum() <= b - a]
+        size, start = max(spans)
+        got = decontam.overlap(np.where(equal, 1, 2), np.ones(len(equal), int), 0)
+        assert got[1] == size and (not size or got == (-start, size, equal[-start : size - start].sum()))
 
 
 def test_word_hashes_depend_on_the_whole_word_and_nothing_else():

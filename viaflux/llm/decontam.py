@@ -1,8 +1,8 @@
 """Benchmark passages in training documents, found with spaced seeds.
 
 A seed hashes six words under a fixed mask that skips positions, so a changed
-word breaks few seeds. The two masks are chosen so that 13 words in a row hit
-at least once with any two of them substituted. Documents keep only seeds
+word breaks few seeds. The three masks are chosen so that any stretch of 13 or
+more words with at most a fifth of them substituted hits at least once. Documents keep only seeds
 that a fixed-size filter of the benchmark's seeds lets through; those are
 joined with the benchmark, and the words around each hit are compared.
 """
@@ -19,7 +19,7 @@ from viaflux.llm.bitmaps import hash_filter, may_hold
 from viaflux.llm.texts import plain_words, slices, word_hashes
 from viaflux.workspace import stored
 
-MASKS = ("1110111", "111001011")
+MASKS = ("1110111", "11001001011", "11010001101")
 MIN_WORDS = 13
 MAX_SUBSTITUTED = 0.2
 
@@ -70,19 +70,21 @@ def _with_seeds(rows: DataFrame, key: str, allowed: np.ndarray | None = None) ->
 
 
 def overlap(document: np.ndarray, passage: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Start, length and equal words of the best overlap when the passage starts at ``shift``.
+    """Start, length and equal words of the longest find when the passage starts at ``shift``.
 
-    An equal word adds 1 and a substituted one takes off 4, so that the best
-    stretch has at least four equal words for each substitution.
+    An equal word adds 1 and a substituted one takes off 4, so that a stretch
+    has at most a fifth substituted if its sum is not negative. The earliest
+    of equally long ones is returned.
     """
     low, high = max(0, shift), min(len(document), shift + len(passage))
     if high <= low:
         return 0, 0, 0
     equal = document[low:high] == passage[low - shift : high - shift]
     gain = np.concatenate([[0], np.cumsum(np.where(equal, 1, -round(1 / MAX_SUBSTITUTED - 1)))])
-    before = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - before))
-    start = int(np.argmin(gain[: end + 1]))
+    # For each end the first start with no higher sum; the lowest sums so far never rise.
+    starts = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+    end = int(np.argmax(np.arange(len(gain)) - starts))
+    start = int(starts[end])
     return low + start, end - start, int(equal[start:end].sum())
 
 
