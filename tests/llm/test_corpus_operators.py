@@ -245,14 +245,16 @@ def test_line_dedup_equals_brute_force(spark):
     rng = random.Random(3)
     lines = [sentence(rng, rng.randint(3, 60)) for _ in range(80)]
     edited = [line.replace(" ", " new ", 1) for line in lines] + lines[:20]
-    rows = [(i, "\n".join(rng.sample(lines + edited, 6))) for i in range(60)] + [(90, None), (91, ""), (None, lines[0])]
+    short = [sentence(rng, rng.randint(1, 4)) for _ in range(15)]
+    edited += [*short, *short, *(f" ({line.upper()}\t" for line in short), "---", "---", "- -", "}", "", " "]
+    rows = [(i, "\n".join(rng.sample(lines + edited, 9))) for i in range(60)] + [(90, None), (91, ""), (None, lines[0])]
     got = linejoin.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), "gone").collect()
     seen, want = [], {}
     for key, text in rows[:60]:
         kept = []
         for line in text.split("\n"):
-            words = [w.strip(".").lower() for w in line.split()]
-            tokens = {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+            words = [w.strip(".(").lower() for w in line.split()]
+            tokens = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)) if words}
             if not tokens or all(len(tokens & s) < 0.8 * len(tokens | s) - 1e-9 for s in seen):
                 kept.append(line)
             seen += [tokens] * bool(tokens)

@@ -7,6 +7,10 @@ and only if their lengths and the token's positions still allow the
 similarity. Every line is first compared with the earliest line at each of its
 tokens, and only a line that fails there goes on to later ones: a large group
 of near copies costs about one comparison a line, not one for each pair.
+
+A line too short for a shingle has all its words as its single token. Such
+lines are alike only if they are equal in words, so they need no join: they
+are grouped by a hash of their words, as longer lines are by one of their text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from viaflux.llm.bitmaps import hash_filter, may_hold
-from viaflux.llm.texts import plain_words, slices, word_hashes
+from viaflux.llm.texts import PUNCTUATION, plain_words, slices, word_hashes
 from viaflux.operators.joins import sized_broadcast
 from viaflux.workspace import stored
 
@@ -30,6 +34,17 @@ RARITY_BITS = 16
 ENOUGH_WORDS = rf"\A[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{SHINGLE_WORDS - 1}}}[^\x20\x09-\x0D]"
 
 
+def line_hash(text: Column) -> Column:
+    """A hash that lines share if they repeat each other: of the text, or of a short line's plain words.
+
+    Short lines of nothing but punctuation have no words to compare and go by their text.
+    """
+    words = F.transform(F.split(F.btrim(text, F.lit(" \t\n\v\f\r")), r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
+    plain = F.lower(F.array_join(words, " "))
+    short = F.when(F.btrim(plain) == "", text).otherwise(plain)
+    return F.xxhash64(F.when(text.rlike(ENOUGH_WORDS), text).otherwise(short))
+
+
 def line_tokens(texts: pa.Array, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the distinct lines of ``texts``, and all shingles with the line each belongs to.
 
@@ -163,13 +178,14 @@ def removed_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no)`` of every line that repeats or resembles an earlier one.
 
     Lines are ordered by doc_id and their number in the text, from 0. Lines
-    with fewer than five words are never removed.
+    with fewer than five words resemble each other if they differ only in case
+    and in punctuation around words. Blank lines are never removed.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text")).where(
-        F.col("text").rlike(ENOUGH_WORDS)
+        F.col("text").rlike(r"[^\x20\x09-\x0D]")
     )
-    lines = stored(lines.select("doc_id", "line_no", F.xxhash64("text").alias("line")), "lines")
+    lines = stored(lines.select("doc_id", "line_no", line_hash(F.col("text")).alias("line")), "lines")
     firsts = (
         lines.groupBy("line")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
