@@ -10,7 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viaflux.llm import decontam, huffman, linejoin, linequality, packing, sharding, simhash, tokens, toxicity, urlrules
+from viaflux.llm import (
+    decontam,
+    huffman,
+    linejoin,
+    linequality,
+    neighbours,
+    packing,
+    search,
+    sharding,
+    simhash,
+    tokens,
+    toxicity,
+    urlrules,
+)
 from viaflux.llm.urlrules import UrlRule
 from viaflux.plans.tables import table_path
 from viaflux.workspace import fresh_folder
@@ -105,3 +118,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain, word for word or with a few words substituted."""
     return decontam.contaminated_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for the words of each benchmark item."""
+    return search.ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest embeddings of every row whose id is divisible by 50, among all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors, k=5)
