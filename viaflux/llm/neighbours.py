@@ -40,7 +40,8 @@ def usable_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column:
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """Vectors of equal length as the rows of a matrix."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    flat = pc.list_flatten(vectors).to_numpy()
+    return flat.reshape(len(vectors), len(flat) // max(1, len(vectors)))
 
 
 def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,14 +135,10 @@ def nearest_neighbours(
     (known, known_blocks), (asked, asked_blocks) = _dealt(known, "block"), _dealt(asked, "query_block")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = [
-            (query, -other, score)
-            for query, heap in block_neighbours(
-                left["vec_id"].to_numpy(), _matrix(left["vector"]), right["vec_id"].to_numpy(), _matrix(right["vector"]), k
-            )
-            for score, other in heap
-        ]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(list, zip(*found)))) or {"query_id": [], "vec_id": [], "score": []})
+        sides = [side for table in (left, right) for side in (table["vec_id"].to_numpy(), _matrix(table["vector"]))]
+        heaps = block_neighbours(*sides, k) if left.num_rows and right.num_rows else []
+        found = [{"query_id": query, "vec_id": -other, "score": score} for query, heap in heaps for score, other in heap]
+        return pa.Table.from_pylist(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
 
     # Every block of queries meets every block of candidates.
     keys = [F.size("vector").alias("length"), "query_block", "block"]
