@@ -69,14 +69,19 @@ def source_polls(spark, data_dir) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def transit_stream(spark, small_dir):
-    return stream_jobs._transit_stream(spark, small_dir, "behaviour")
+def live_store(spark):
+    return jobs.fresh_store(spark, "behaviour")
+
+
+@pytest.fixture(scope="module")
+def transit_stream(spark, small_dir, live_store):
+    return stream_jobs._transit_stream(spark, small_dir, "behaviour", live_store)
 
 
 def test_stream_holdback_matches_simulation(spark, small_dir, transit_stream):
     published, flushed = simulate_holdback(source_polls(spark, small_dir))
     rel = transit_stream.releases()
-    got = rel.where(F.col("batch_id") >= 0).select(
+    got = rel.where("poll_start is not null").select(
         "poll_start", "Source", "Destination", "Date", "Time", "AHT", "Travel_Time"
     ).toPandas()
     want = pd.DataFrame(published, columns=list(got.columns))
@@ -86,13 +91,13 @@ def test_stream_holdback_matches_simulation(spark, small_dir, transit_stream):
     assert len(g) == len(w)
     pd.testing.assert_frame_equal(g, w)
     got_flush = sorted(
-        tuple(r) for r in rel.where(F.col("batch_id") < 0).select("Source", "Destination", "Date", "Time", "AHT", "Travel_Time").collect()
+        tuple(r) for r in rel.where("poll_start is null").select("Source", "Destination", "Date", "Time", "AHT", "Travel_Time").collect()
     )
     assert got_flush == sorted(flushed)
 
 
-def test_stream_compacted_equals_batch_rollup(spark, small_dir, transit_stream):
-    merged = transit_stream.aggr().groupBy("Date", "Time", "Source", "Destination").agg(
+def test_stream_compacted_equals_batch_rollup(spark, small_dir, live_store, transit_stream):
+    merged = live_store.aggr().groupBy("Date", "Time", "Source", "Destination").agg(
         F.sum("AHT").alias("AHT"), F.coalesce(F.min(F.when(F.col("Travel_Time") > 0, F.col("Travel_Time"))), F.lit(0)).alias("Travel_Time")
     )
     batch = reports.route_minute_rollup(spark, small_dir)
@@ -101,8 +106,8 @@ def test_stream_compacted_equals_batch_rollup(spark, small_dir, transit_stream):
     assert batch.select(*cols).exceptAll(merged.select(*cols)).count() == 0
 
 
-def test_stream_raw_sink_has_every_row_once(spark, small_dir, transit_stream):
-    raw = transit_stream.raw()
+def test_stream_raw_sink_has_every_row_once(spark, small_dir, live_store, transit_stream):
+    raw = live_store.raw()
     batch = source_to_raw(tables.lane_messages(spark, small_dir))
     assert raw.count() == batch.count()
     assert raw.exceptAll(batch).count() == 0
@@ -118,11 +123,11 @@ def test_hold_back_is_split_invariant(spark, small_dir):
         ),
         keep=("poll_start",),
     ).withColumn("poll", poll_of(F.col("poll_start")))
-    polls = hb.poll_rows(rows)
-    whole, _, whole_open = hb.hold_back_step(polls)
+    polls = hb.poll_rollups(rows)
+    whole, whole_open = hb.hold_back_step(polls)
     cut = polls.agg(F.expr("percentile(poll, 0.5)")).first()[0]
-    first, keys, partials = hb.hold_back_step(polls.where(F.col("poll") <= cut))
-    second, _, second_open = hb.hold_back_step(polls.where(F.col("poll") > cut), keys, partials)
+    first, still_open = hb.hold_back_step(polls.where(F.col("poll") <= cut))
+    second, second_open = hb.hold_back_step(polls.where(F.col("poll") > cut), still_open)
     split = first.unionByName(second)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
     assert second_open.exceptAll(whole_open).count() == 0 and whole_open.exceptAll(second_open).count() == 0
@@ -130,13 +135,13 @@ def test_hold_back_is_split_invariant(spark, small_dir):
 
 def test_ingest_resumes_after_crash_and_lands_nothing_twice(spark, small_dir, tmp_path):
     messages = tables.lane_messages(spark, small_dir)
-    ingest = Ingest(spark, str(tmp_path / "landing"), str(tmp_path / "state"))
+    ingest = Ingest(spark, str(tmp_path / "landing"))
     ends = [dt.datetime(2026, 3, 9), dt.datetime(2026, 3, 20), dt.datetime(2026, 4, 20)]
     ingest.land(messages, ends[0])
     assert ingest.land(messages, ends[0]) == 0  # an empty poll lands nothing
-    ingest.land(messages, ends[1], commit=False)  # crash before the cursor commit
-    restarted = Ingest(spark, str(tmp_path / "landing"), str(tmp_path / "state"))
-    restarted.land(messages, ends[1])
+    ingest.land(messages, ends[1])
+    restarted = Ingest(spark, str(tmp_path / "landing"))
+    assert restarted.land(messages, ends[1]) == 0
     restarted.land(messages, ends[2])
     landed = restarted.landed()
     want = messages.where("n_estacion_c = 6 AND n_via_c < 20 AND n_avance_x = 0")

@@ -35,8 +35,8 @@ def fresh_store(spark: SparkSession, purpose: str) -> TransitStore:
 
 
 def _all_days(store: TransitStore, messages: DataFrame) -> None:
-    """Load every day of the source into raw, one partition per day."""
-    store.overwrite_days(RAW_TABLE, conform_source(messages))
+    """Load every day of the source into an empty raw table, one partition per day."""
+    store.append_raw(conform_source(messages))
 
 
 # ---- landed CSV extracts -------------------------------------------------------

@@ -5,6 +5,8 @@
 * ``reload_day`` / ``backfill``: replace whole days of raw and aggr from the
   source table; rerunning leaves the same tables, and a day without source
   rows ends up empty in both.
+* ``close_days``: replace the days that a live load brought in the same way,
+  and report what that merged.
 * ``export_csv``: one day's normalised extract as headerless CSV files that
   ``load_csv`` reads back; no table is touched.
 
@@ -79,16 +81,41 @@ def reload_day(store: TransitStore, messages: DataFrame, day: str, **filter_args
     replace_days_from_source(store, messages, [day], **filter_args)
 
 
-def backfill(store: TransitStore, messages: DataFrame, start: str, today: str, **filter_args) -> list[str]:
+def backfill(store: TransitStore, messages: DataFrame, start: str, today: str | None = None, **filter_args) -> list[str]:
     """Reload every day from ``start`` through the day before ``today``; returns the days.
 
-    When ``start`` is not before ``today`` nothing happens.
+    ``today`` defaults to the current date. When ``start`` is not before it nothing happens.
     """
-    days = day_list(start, today)
+    days = day_list(start, today or dt.date.today().isoformat())
     replace_days_from_source(store, messages, days, **filter_args)
     return days
 
 
+def _published(aggr: DataFrame, prefix: str) -> DataFrame:
+    """Rows and vehicles of each day of aggr."""
+    counts = aggr.groupBy("Date").agg(F.count(F.lit(1)).alias(f"{prefix}_rows"), F.sum("AHT").alias(f"{prefix}_vehicles"))
+    return counts.withColumnRenamed("Date", "D_Date")
+
+
+def close_days(store: TransitStore, messages: DataFrame, days: list[str] | None = None, **filter_args) -> DataFrame:
+    """Replace days that were loaded live by a clean reload, and report what that merged.
+
+    ``days`` defaults to all with live rows. A live load publishes a minute
+    again for every late row and writes small files for every poll; closing
+    leaves one row per minute and route, and a few files. Returns one row per
+    day with raw rows: their number, and the rows and vehicles of aggr before
+    and after. Close a day once its load has taken in all of it: transits that
+    arrive later are added to the closed day.
+    """
+    days = store.live_days() if days is None else days
+    live = stored(_published(store.aggr().where(F.col("Date").isin(days)), "live"), "live-days")
+    replace_days_from_source(store, messages, days, **filter_args)
+    raw = store.raw().where(F.col("D_Date").isin(days)).groupBy("D_Date").agg(F.count(F.lit(1)).alias("raw_rows"))
+    closed = _published(store.aggr().where(F.col("Date").isin(days)), "closed")
+    report = raw.join(live, "D_Date", "left").join(closed, "D_Date", "left").na.fill(0)
+    return report.select("D_Date", "raw_rows", "live_rows", "live_vehicles", "closed_rows", "closed_vehicles")
+
+
 def csv_lines(messages: DataFrame, day: str, station=DEFAULT_STATION, lane_limit=DEFAULT_LANE_LIMIT) -> DataFrame:
     """One day's filtered, normalised extract as headerless 15-field CSV lines."""
     rows = conform_raw(

@@ -1,17 +1,23 @@
 """The stored tables: ``raw`` (one row per transit) and ``aggr`` (per-minute route rollups).
 
 Both live in one catalog database, as Parquet tables partitioned by their
-day column (``raw`` by ``D_Date``, ``aggr`` by ``Date``). Partitioning by day
-makes every day-scoped operation touch only that day's files: a day scan is
-pruned to one partition, a reload overwrites only the partitions it writes
-(dynamic partition overwrite), and a day delete drops one partition.
-
-Writes are plain appends or partition overwrites, so every job that writes
-a day in full can be rerun and leaves the same tables.
+day column (``raw`` by ``D_Date``, ``aggr`` by ``Date``) and, within a day, by
+the load that brought the rows (``Load_Id``). Partitioning by day makes every
+day-scoped operation touch only that day's files: a day scan reads its
+partitions alone, and a day delete drops them.
+
+Batch jobs all write under one load id. Each micro-batch of a live load has
+an id of its own and overwrites its own partitions, so a batch that is run
+again after a failure adds nothing twice. Replacing a day leaves one load's
+partition in place of all that it had. Every job that writes a day in full
+can be rerun and leaves the same tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +28,16 @@ RAW_TABLE = "raw"
 AGGR_TABLE = "aggr"
 QUARANTINE_TABLE = "extract_quarantine"
 
+LOAD_COLUMN = "Load_Id"
+BATCH_LOAD = "batch"
+
 _DAY_COLUMN = {RAW_TABLE: "D_Date", AGGR_TABLE: "Date"}
 _SCHEMA = {RAW_TABLE: RAW, AGGR_TABLE: AGGR}
 _COLUMNS = {RAW_TABLE: RAW_COLUMNS, AGGR_TABLE: AGGR_COLUMNS}
 
 
-def _laid_out(table: str, rows: DataFrame) -> DataFrame:
-    """Rows in stored column order, ready for a partitioned write.
+def _laid_out(table: str, rows: DataFrame, load: str) -> DataFrame:
+    """Rows of one load in stored column order, ready for a partitioned write.
 
     Rollup rows leave their aggregate spread over all days, so they are
     rebalanced by day first (adaptive execution splits a heavy day and
@@ -36,12 +45,12 @@ def _laid_out(table: str, rows: DataFrame) -> DataFrame:
     and day. Raw rows are written as they come: shuffling the fact table
     would cost more than the files it saves.
     """
-    ordered = rows.select(*_stored_order(table))
+    ordered = rows.select(*_stored_order(table), F.lit(load).alias(LOAD_COLUMN))
     return ordered.hint("rebalance", _DAY_COLUMN[table]) if table == AGGR_TABLE else ordered
 
 
 def _stored_order(table: str) -> list:
-    """Column order of the stored table: the catalog keeps the partition column last."""
+    """Column order of the stored table without its load id: the catalog keeps partition columns last."""
     day = _DAY_COLUMN[table]
     return [c for c in _COLUMNS[table] if c != day] + [day]
 
@@ -78,8 +87,8 @@ class TransitStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
         for table in (RAW_TABLE, AGGR_TABLE):
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(_SCHEMA[table])}) "
-                f"USING parquet PARTITIONED BY (`{_DAY_COLUMN[table]}`)"
+                f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(_SCHEMA[table])}, `{LOAD_COLUMN}` STRING) "
+                f"USING parquet PARTITIONED BY (`{_DAY_COLUMN[table]}`, `{LOAD_COLUMN}`)"
             )
         return self
 
@@ -114,7 +123,7 @@ class TransitStore:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows as they are: nothing is deduplicated."""
-        _laid_out(table, rows).write.insertInto(self.name(table))
+        _laid_out(table, rows, BATCH_LOAD).write.insertInto(self.name(table))
 
     def append_raw(self, rows: DataFrame) -> None:
         self.append(RAW_TABLE, rows)
@@ -122,42 +131,58 @@ class TransitStore:
     def append_aggr(self, rows: DataFrame) -> None:
         self.append(AGGR_TABLE, rows)
 
-    def overwrite_days(self, table: str, rows: DataFrame) -> None:
-        """Replace exactly the days present in ``rows``; other days are untouched.
+    def write_load(self, table: str, rows: DataFrame, load: str) -> None:
+        """Add the rows of one load, in place of what the same load left on the same days.
 
-        ``insertInto`` takes the partition overwrite mode from the session, not
-        from writer options, so the mode is switched to dynamic for this write
-        and restored afterwards.
+        Writing a load again changes nothing; other loads are untouched.
+        ``insertInto`` takes the partition overwrite mode from the session of
+        the rows (a stream's batches have their own), not from writer options,
+        so the mode is switched to dynamic for this write and restored afterwards.
         """
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        key, conf = "spark.sql.sources.partitionOverwriteMode", rows.sparkSession.conf
+        previous = conf.get(key)
+        conf.set(key, "dynamic")
         try:
-            _laid_out(table, rows).write.insertInto(self.name(table), overwrite=True)
+            _laid_out(table, rows, load).write.insertInto(self.name(table), overwrite=True)
         finally:
-            self.spark.conf.set(key, previous)
+            conf.set(key, previous)
+
+    def _partitions(self, table: str) -> list[tuple[str, str]]:
+        """The (day, load) of every partition, from the catalog."""
+        names = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()]
+        return [tuple(unquote(part.split("=", 1)[1]) for part in name.split("/")) for name in names]
+
+    def live_days(self) -> list[str]:
+        """Days of raw with rows that came from a live load."""
+        return sorted({day for day, load in self._partitions(RAW_TABLE) if load != BATCH_LOAD})
+
+    def _drop_partitions(self, table: str, dropped: Callable[[str, str], bool]) -> None:
+        """Drop the partitions whose day and load ``dropped`` picks, in one statement."""
+        specs = [
+            f"PARTITION (`{_DAY_COLUMN[table]}` = {_quote(day)}, `{LOAD_COLUMN}` = {_quote(load)})"
+            for day, load in self._partitions(table)
+            if dropped(day, load)
+        ]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {', '.join(specs)}")
 
     def delete_day(self, day: str, tables=(RAW_TABLE, AGGR_TABLE)) -> None:
         """Remove one day from the given tables; a day without rows changes nothing."""
         for table in tables:
-            self.spark.sql(
-                f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (`{_DAY_COLUMN[table]}` = {_quote(day)})"
-            )
+            self._drop_partitions(table, lambda found, load: found == day)
 
     def replace_days(self, table: str, rows: DataFrame, days: list[str]) -> None:
-        """Make ``days`` of ``table`` hold exactly ``rows``.
+        """Make ``days`` of ``table`` hold exactly ``rows``, whatever loads they came from before.
 
-        Days with rows are overwritten in one write; listed days that now have
-        no rows are dropped, so an empty day ends up empty. The rows are staged
+        Days with rows are overwritten in one write; what other loads left on
+        them is dropped, as are listed days that now have no rows. The rows are staged
         first: a live source is read once, as a second read could see other rows.
         """
         rows = stored(rows, "replaced-days")
-        self.overwrite_days(table, rows)
+        self.write_load(table, rows, BATCH_LOAD)
         # The distinct days of the new rows: at most len(days) values.
         written = {r[0] for r in rows.select(_DAY_COLUMN[table]).distinct().collect()}
-        for day in days:
-            if day not in written:
-                self.delete_day(day, (table,))
+        self._drop_partitions(table, lambda day, load: day in days and (load != BATCH_LOAD or day not in written))
 
     # ---- rejected input ---------------------------------------------------------
 

@@ -22,9 +22,11 @@ values, so the work is proportional to the number of distinct minutes and
 no window holds more than one day's 24 hours or one hour's 60 minutes. The
 top level has one row per calendar day.
 
-The same function serves a whole stream at once (no carried state) and one
-micro-batch of a running stream (carrying the open minutes and their
-partial rollups from the previous batch), so stream and batch agree.
+Transits are first added up per poll, minute and route, so a busy minute is a
+few rows when it meets its release poll. The same function serves a whole
+stream at once (no carried state) and one micro-batch of a running stream
+(carrying the partial rollups of the minutes that the previous batch left
+open), so stream and batch agree.
 """
 
 from __future__ import annotations
@@ -98,12 +100,17 @@ def release_polls(first_polls: DataFrame, hold_back: int = HOLD_BACK) -> DataFra
     )
 
 
-def poll_rows(raw_with_poll: DataFrame) -> DataFrame:
-    """Raw rows (with ``poll``) reduced to what the hold-back needs.
+def _partial_rollup() -> list[Column]:
+    """Vehicles and fastest travel time of rows that are partial rollups themselves."""
+    return [F.sum("n").cast("long").alias("n"), F.min("t").cast("long").alias("t")]
+
+
+def poll_rollups(raw_with_poll: DataFrame) -> DataFrame:
+    """Raw rows (with ``poll``) added up per poll, minute and route.
 
     Rows with a NULL date or time join no bucket and are dropped here; rows
-    with a NULL route still open their minute. ``n`` is 1 for a row with a
-    message number, ``t`` the travel time when positive.
+    with a NULL route still open their minute. ``n`` counts rows with a
+    message number, ``t`` is the smallest positive travel time.
     """
     t = F.col("Travel_Time_Second")
     rows = raw_with_poll.select(
@@ -112,73 +119,43 @@ def poll_rows(raw_with_poll: DataFrame) -> DataFrame:
         minute_key("T_Time").alias("Time"),
         F.col("N_Source").alias("Source"),
         F.col("N_Destination").alias("Destination"),
-        F.when(F.col("N_Message").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("n"),
-        F.when(t > 0, t).cast("long").alias("t"),
+        F.when(F.col("N_Message").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("n"),
+        F.when(t > 0, t).alias("t"),
     )
-    return rows.where(F.col("Date").isNotNull() & F.col("Time").isNotNull())
+    known = rows.where(F.col("Date").isNotNull() & F.col("Time").isNotNull())
+    return known.groupBy("poll", *KEY, *ROUTE).agg(*_partial_rollup())
 
 
 def hold_back_step(
-    rows: DataFrame,
-    open_keys: DataFrame | None = None,
-    open_partials: DataFrame | None = None,
-    hold_back: int = HOLD_BACK,
-):
+    rows: DataFrame, still_open: DataFrame | None = None, hold_back: int = HOLD_BACK
+) -> tuple[DataFrame, DataFrame]:
     """Apply the hold-back to the polls in ``rows``, after the carried state.
 
-    ``rows``: (poll, Date, Time, Source, Destination, n, t) from ``poll_rows``.
-    ``open_keys``: (Date, Time) of the buckets open before these polls.
-    ``open_partials``: (Date, Time, Source, Destination, n, t) partial rollups
-    of those buckets.
+    ``rows``: (poll, Date, Time, Source, Destination, n, t) from ``poll_rollups``.
+    ``still_open``: the same without poll, as the previous step returned it.
 
-    Returns ``(released, still_open_keys, still_open_partials)``:
-    ``released`` has one row per published (release poll, minute, route) with
-    ``release_poll``, AHT and Travel_Time; the other two are the state after
-    the last poll.
+    Returns ``(released, still_open)``: ``released`` has one row per published
+    (release poll, minute, route) with ``release_poll``, AHT and Travel_Time;
+    ``still_open`` holds the buckets open after the last poll, NULL routes included.
     """
-    carried = rows.sparkSession.createDataFrame([], "Date string, Time string")
-    if open_keys is not None:
-        carried = open_keys.select(*KEY)
-    first = rows.groupBy(*KEY).agg(F.min("poll").alias("first_poll"))
-    first = first.unionByName(carried.select(*KEY, F.lit(CARRIED_POLL).cast("long").alias("first_poll")))
-    first = first.groupBy(*KEY).agg(F.min("first_poll").alias("first_poll"))
-    release = release_polls(first, hold_back)
-
-    all_rows = rows
-    if open_partials is not None:
-        all_rows = all_rows.unionByName(
-            open_partials.select(F.lit(None).cast("long").alias("poll"), *KEY, *ROUTE, "n", "t")
-        )
-    timed = all_rows.join(release, KEY).select(
-        "*",
-        F.when(
-            F.col("release_from").isNotNull(),
-            F.greatest(F.coalesce(F.col("poll"), F.col("release_from")), F.col("release_from")),
-        ).alias("release_poll"),
-    )
-    routed = timed.where(F.col("Source").isNotNull() & F.col("Destination").isNotNull())
-    released = (
-        routed.where(F.col("release_poll").isNotNull())
-        .groupBy("release_poll", *KEY, *ROUTE)
-        .agg(
-            F.sum("n").cast("long").alias("AHT"),
-            F.coalesce(F.min("t"), F.lit(0)).cast("long").alias("Travel_Time"),
-        )
+    if still_open is not None:
+        rows = rows.unionByName(still_open.withColumn("poll", F.lit(CARRIED_POLL).cast("long")))
+    release = release_polls(rows.groupBy(*KEY).agg(F.min("poll").alias("first_poll")), hold_back)
+    timed = rows.join(release, KEY).withColumn(
+        "release_poll", F.when(F.col("release_from").isNotNull(), F.greatest("poll", "release_from"))
     )
-    still_open_partials = (
-        routed.where(F.col("release_poll").isNull())
-        .groupBy(*KEY, *ROUTE)
-        .agg(F.sum("n").cast("long").alias("n"), F.min("t").cast("long").alias("t"))
+    published = timed.where("release_poll is not null and Source is not null and Destination is not null")
+    released = published.groupBy("release_poll", *KEY, *ROUTE).agg(
+        F.sum("n").cast("long").alias("AHT"), F.coalesce(F.min("t"), F.lit(0)).cast("long").alias("Travel_Time")
     )
-    still_open_keys = release.where(F.col("release_from").isNull()).select(*KEY)
-    return released, still_open_keys, still_open_partials
+    return released, timed.where("release_poll is null").groupBy(*KEY, *ROUTE).agg(*_partial_rollup())
 
 
-def flush(open_partials: DataFrame) -> DataFrame:
+def flush(still_open: DataFrame) -> DataFrame:
     """Publish every open bucket: one row per (minute, route)."""
-    return open_partials.select(
+    return still_open.where("Source is not null and Destination is not null").select(
         *ROUTE,
         *KEY,
-        F.col("n").cast("long").alias("AHT"),
+        F.col("n").alias("AHT"),
         F.coalesce(F.col("t"), F.lit(0)).cast("long").alias("Travel_Time"),
     )

@@ -2,10 +2,13 @@
 
 For every plaza (or the chosen ones) the view holds two series per day on
 the 00:11-23:59 grid: the plaza's total vehicles per hour and its main
-route's travel minutes, one row per (plaza, metric, d_date, t_time). A
-refresh recomputes only the touched days, from all rollup rows of those
-days, and overwrites exactly those day partitions of the series table, so
-the final table does not depend on how rows were split into batches.
+route's travel minutes, one row per (plaza, metric, d_date, t_time).
+
+A refresh merges new rollup rows into stored per-minute statistics of those
+members, day by day, and draws the touched days again from the statistics.
+It never reads the rollups of earlier refreshes, and as sums and minima merge
+in any order, the final table does not depend on how rows were split into
+batches.
 """
 
 from __future__ import annotations
@@ -14,16 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viaflux.functions import is_iso_date
-from viaflux.operators.series import (
-    dense_series,
-    member_key,
-    minute_maps,
-    scope_minute_stats,
-    usable_rollups,
-)
+from viaflux.operators.joins import sized_broadcast
+from viaflux.operators.series import dense_series, member_key, minute_maps, scope_minute_stats, usable_rollups
+from viaflux.streaming.merged_days import MergedDays
+from viaflux.workspace import overwrite_partitions
 
 SERIES_SCHEMA = "plaza string, metric string, t_time string, value double, d_date string"
 SERIES_COLUMNS = ["plaza", "metric", "d_date", "t_time", "value"]
+STATS_SCHEMA = "plaza string, member string, minute_of_day int, aht long, travel_min long, travel_known long, d_date string"
 
 
 def touched_days(rollups: DataFrame) -> list:
@@ -32,54 +33,57 @@ def touched_days(rollups: DataFrame) -> list:
     return sorted(r[0] for r in days.collect())
 
 
-def toll_view(rollups: DataFrame, plazas: DataFrame, days: list) -> DataFrame:
-    """Each plaza's total vehicles per hour and main-route travel minutes on ``days``."""
-    spark = rollups.sparkSession
-    wanted = rollups.where(F.col("d_date").isin(days))
-    usable = usable_rollups(wanted, plazas)
-    maps = minute_maps(scope_minute_stats(usable, ("total", "route")))
+def shown_members(plazas: DataFrame) -> DataFrame:
+    """What the view draws of each plaza: its whole volume and its main route's travel time."""
     null = F.lit(None).cast("long")
-    members = plazas.select(
-        F.col("name").alias("plaza"),
-        F.lit("total").alias("scope"),
-        null.alias("n_source"),
-        null.alias("n_destination"),
-        F.lit("vehicles_per_hour").alias("metric"),
-    ).unionByName(
-        plazas.select(
-            F.col("name").alias("plaza"),
-            F.lit("route").alias("scope"),
-            F.col("main_source").alias("n_source"),
-            F.col("main_destination").alias("n_destination"),
-            F.lit("travel_minutes").alias("metric"),
-        )
-    )
-    day_rows = spark.createDataFrame([(d,) for d in days], "d_date string")
-    frames = members.withColumn("member", member_key()).crossJoin(F.broadcast(day_rows))
-    series = dense_series(frames, maps)
-    value = F.when(F.col("metric") == "vehicles_per_hour", F.col("vehicles_per_hour")).otherwise(
-        F.col("travel_minutes")
+    total = F.struct(F.lit("total").alias("scope"), null.alias("n_source"), null.alias("n_destination"), F.lit("vehicles_per_hour").alias("metric"))
+    main = F.struct(
+        F.lit("route").alias("scope"),
+        F.col("main_source").alias("n_source"),
+        F.col("main_destination").alias("n_destination"),
+        F.lit("travel_minutes").alias("metric"),
     )
-    return series.select("plaza", "metric", "d_date", "t_time", value.alias("value"))
-
-
-def write_days(series: DataFrame, path: str) -> None:
-    """Overwrite exactly the day partitions present in ``series`` (one file per day)."""
-    (
-        series.select("plaza", "metric", "t_time", "value", "d_date")
-        .hint("rebalance", "d_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("d_date")
-        .parquet(path)
+    members = plazas.select(F.col("name").alias("plaza"), F.inline(F.array(total, main)))
+    return members.withColumn("member", member_key())
+
+
+def _merged(stats: DataFrame) -> DataFrame:
+    return stats.groupBy("plaza", "member", "d_date", "minute_of_day").agg(
+        F.sum("aht").alias("aht"), F.min("travel_min").alias("travel_min"), F.min("travel_known").alias("travel_known")
     )
 
 
-def refresh(rollups: DataFrame, plazas: DataFrame, days: list, path: str) -> None:
-    """Recompute the toll view for ``days`` and overwrite those days of the series table."""
-    if days:
-        write_days(toll_view(rollups, plazas, days), path)
+class TollView:
+    """The toll view of ``plazas`` below ``path``, a folder of its own.
+
+    With ``ignore_unknown`` a minute's travel time is its fastest known one;
+    otherwise a row without one (0) makes the minute unknown.
+    """
+
+    def __init__(self, spark: SparkSession, plazas: DataFrame, path: str, ignore_unknown: bool = False):
+        self.plazas = plazas
+        self.ignore_unknown = ignore_unknown
+        self.series_path = f"{path}/series"
+        self.stats = MergedDays(spark, f"{path}/stats", "d_date", STATS_SCHEMA, _merged)
+
+    def refresh(self, rollups: DataFrame, version: int) -> None:
+        """Merge the new rows in and overwrite the series of exactly the days they touch.
 
+        ``version`` grows from refresh to refresh; repeating one changes nothing.
+        """
+        days = touched_days(rollups)
+        if not days:
+            return
+        members = shown_members(self.plazas)
+        stats = scope_minute_stats(usable_rollups(rollups, self.plazas), ("total", "route"))
+        shown = stats.join(sized_broadcast(members.select("plaza", "member")), ["plaza", "member"], "left_semi")
+        columns = ["plaza", "member", "d_date", "minute_of_day", "aht", "travel_min", "travel_known"]
+        merged = self.stats.merge_in(shown.select(*columns), days, version)
+        frames = members.withColumn("d_date", F.explode(F.array(*[F.lit(day) for day in days])))
+        series = dense_series(frames, minute_maps(merged), self.ignore_unknown)
+        value = F.when(F.col("metric") == "vehicles_per_hour", F.col("vehicles_per_hour")).otherwise(F.col("travel_minutes"))
+        overwrite_partitions(series.select("plaza", "metric", "t_time", value.alias("value"), "d_date"), self.series_path, "d_date")
 
-def read_series(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SERIES_SCHEMA).parquet(path).select(*SERIES_COLUMNS)
+    def series(self) -> DataFrame:
+        """The series table as it is now."""
+        return self.stats.spark.read.schema(SERIES_SCHEMA).parquet(self.series_path).select(*SERIES_COLUMNS)

@@ -1,14 +1,15 @@
 """Event-time minute rollups of streamed transits.
 
-``minute_rollup_stream`` keeps every window open: a row for any minute,
-however late, updates that minute's count, so the final result equals the
-batch rollup of the same rows whatever the poll split. Its state grows with
-the number of (minute, route) windows. ``bounded_rollup_stream`` keeps state
-bounded instead: a watermark trails the newest event time by a lateness
-limit, windows behind it are finalised and evicted, and rows that arrive
-behind it are dropped.
-
-Both run in update mode. Each micro-batch appends the windows it changed,
+``MinuteRollups`` keeps every window open: a row for any minute, however
+late, updates that minute's count, so the final result equals the batch
+rollup of the same rows whatever the poll split. It holds no state between
+batches: each batch rolls up its own rows and merges them into the stored
+days that they belong to.
+
+``bounded_rollup_stream`` leaves the merging to Spark's state store and keeps
+that bounded: a watermark trails the newest event time by a lateness limit,
+windows behind it are finalised and evicted, and rows for them are dropped.
+It runs in update mode. Each micro-batch appends the windows it changed,
 keyed by batch id, to a changelog table; the current rollup is the latest
 version of every window (``latest_windows``).
 """
@@ -18,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viaflux.operators.rollup import fastest_positive, vehicle_count
+from viaflux.operators.rollup import compact_aggr, fastest_positive, route_minute_rollup, vehicle_count
 from viaflux.operators.transits import source_raw
+from viaflux.streaming.merged_days import MergedDays
 
+ROLLUP_SCHEMA = "Source long, Destination long, Date string, Time string, AHT long, Travel_Time long"
 CHANGELOG_SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, Source long, Destination long, "
     "AHT long, Travel_Time long, batch_id long"
@@ -57,20 +60,44 @@ def _rollup_input(landed: DataFrame) -> DataFrame:
     )
 
 
-def _windowed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(F.window("event_time", "1 minute"), "Source", "Destination").agg(
-        vehicle_count(), fastest_positive()
-    )
+def bounded_rollup_stream(landed: DataFrame, lateness: str = "30 minutes") -> DataFrame:
+    """Streaming per-minute route rollup whose state trails the newest event time by ``lateness``."""
+    rows = _rollup_input(landed).withWatermark("event_time", lateness)
+    return rows.groupBy(F.window("event_time", "1 minute"), "Source", "Destination").agg(vehicle_count(), fastest_positive())
 
 
-def minute_rollup_stream(landed: DataFrame) -> DataFrame:
-    """Streaming per-minute route rollup with no lateness limit."""
-    return _windowed(_rollup_input(landed))
+class MinuteRollups:
+    """A stream of minute rollups without a lateness limit, kept day by day in ``path``."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.days = MergedDays(spark, f"{path}/days", "Date", ROLLUP_SCHEMA, compact_aggr)
 
-def bounded_rollup_stream(landed: DataFrame, lateness: str = "30 minutes") -> DataFrame:
-    """Streaming per-minute route rollup whose state trails the newest event time by ``lateness``."""
-    return _windowed(_rollup_input(landed).withWatermark("event_time", lateness))
+    def run_available(self, landed: DataFrame) -> None:
+        """Merge in everything that the stream ``landed`` has, then stop."""
+        query = (
+            landed.writeStream.foreachBatch(self._merge)
+            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        rolled = route_minute_rollup(source_raw(batch)).persist()
+        try:
+            # One value per calendar day that the batch touches.
+            days = [row[0] for row in rolled.select("Date").distinct().collect()]
+            self.days.merge_in(rolled, days, batch_id)
+        finally:
+            rolled.unpersist()
+
+    def windows(self) -> DataFrame:
+        """One row per one-minute window and route."""
+        start = F.to_timestamp_ntz(F.concat_ws(" ", "Date", "Time"), F.lit("yyyy-MM-dd HH:mm"))
+        rows = self.days.rows().withColumn("window_start", start)
+        return rows.withColumn("window_end", F.col("window_start") + F.expr("interval 1 minute")).select(*WINDOW_COLUMNS)
 
 
 def changelog_writer(path: str):

@@ -1,45 +1,50 @@
-"""The live transit load: landed source increments -> raw rows and held-back rollups.
-
-Two Structured Streaming queries read the landing area of ``ingest.Ingest``:
-
-* the raw sink conforms every row, derives its travel time and appends it to
-  the raw table through Spark's file sink, which commits each micro-batch
-  exactly once (a restarted query never writes a batch twice);
-* the hold-back query publishes per-minute route rollups with the
-  count-based hold-back of ``holdback``. Its ``foreachBatch`` reads the state
-  the previous batch left (open minutes and their partial rollups), applies
-  the polls of the batch in order, and writes the released rows and the new
-  state into partitions keyed by the batch id. A batch replayed after a
-  failure reads the same earlier state and overwrites the same partitions,
-  so releases are exact once.
-
-A flush publishes every bucket still open, so nothing is lost when the stream
-is stopped. ``on_release`` lets a caller act on the days
-each batch published (the live series refresh uses it).
+"""The live transit load: landed source increments -> the stored raw and aggr tables.
+
+One Structured Streaming query reads the landing area of ``ingest.Ingest``.
+For each micro-batch it
+
+* conforms every row, derives its travel time and adds it to the stored raw
+  table at once;
+* publishes per-minute route rollups with the count-based hold-back of
+  ``holdback``: released minutes go to the stored aggr table, and what stays
+  open is written for the next batch to go on from.
+
+Every write is keyed by the batch: its load id in the stored tables, its
+number in the folders of releases and open minutes. A batch that runs again
+after a failure reads the same earlier state and overwrites what it had
+written, so nothing is stored twice. Live rows are ordinary rows of both
+tables: day scans, deletions and reloads see them like any other.
+
+A batch reads the state of the one before it and nothing older, so it costs
+the same however long the load has been running. A flush publishes every
+minute still open, so nothing is lost when the stream is stopped for good.
+``on_release`` lets a caller act on what each batch published (the live
+series refresh uses it).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viaflux.operators.transits import source_raw
-from viaflux.schemas import AGGR_COLUMNS, RAW, RAW_COLUMNS
+from viaflux.schemas import AGGR_COLUMNS, RAW_COLUMNS
+from viaflux.sources.store import AGGR_TABLE, RAW_TABLE, TransitStore
 from viaflux.streaming import holdback as hb
-from viaflux.streaming.ingest import stream_landing
-from viaflux.workspace import path_exists
+from viaflux.streaming.ingest import Ingest, stream_landing
+from viaflux.workspace import make_folder, names_in, path_exists, remove_made_folder
 
-RELEASE_SCHEMA = (
-    "Source long, Destination long, Time string, AHT long, Travel_Time long, "
-    "poll_start timestamp_ntz, Date string, batch_id long"
+RELEASED_COLUMNS = (
+    "Source long, Destination long, Date string, Time string, AHT long, Travel_Time long, poll_start timestamp_ntz"
 )
-STATE_ROW_SCHEMA = "kind string, Date string, Time string, Source long, Destination long, n long, t long"
-STATE_SCHEMA = STATE_ROW_SCHEMA + ", batch_id long"
+OPEN_SCHEMA = "Date string, Time string, Source long, Destination long, n long, t long"
 
 
-def flush_id(last_batch: int) -> int:
-    """The negative batch id under which the flush after batch ``last_batch`` publishes."""
-    return -1 - last_batch
+def release_number(batch_id: int, flushed: bool = False) -> int:
+    """The number under which a batch, or the flush after it, publishes: even for batches, odd for flushes."""
+    return 2 * batch_id + flushed
 
 
 def poll_of(poll_start: Column) -> Column:
@@ -67,10 +72,11 @@ def landed_to_raw(landed: DataFrame, keep=("poll_start",)) -> DataFrame:
 
 
 class TransitStream:
-    """Raw sink and hold-back publication over one landing area.
+    """Loads one landing area into ``store``, with the hold-back of minute rollups.
 
-    ``root`` is a folder owned by this stream: raw table, release table,
-    state table and the two query checkpoints live below it.
+    ``root`` is a folder of this stream for its checkpoint, its releases and
+    its open minutes. Without a store only the releases are written. ``name``
+    tells the loads of several streams into one store apart.
     """
 
     def __init__(
@@ -78,115 +84,77 @@ class TransitStream:
         spark: SparkSession,
         landing: str,
         root: str,
+        store: TransitStore | None = None,
         hold_back: int = hb.HOLD_BACK,
-        on_release=None,
-        write_raw: bool = True,
+        on_release: Callable[[DataFrame, int], None] | None = None,
+        name: str = "live",
     ):
         self.spark = spark
         self.landing = landing
-        root = root.rstrip("/")
-        self.root = root
-        self.raw_path = f"{root}/raw"
-        self.release_path = f"{root}/aggr_releases"
-        self.state_path = f"{root}/open_state"
-        self.raw_checkpoint = f"{root}/checkpoints/raw"
-        self.holdback_checkpoint = f"{root}/checkpoints/holdback"
+        self.root = root.rstrip("/")
+        self.store = store
         self.hold_back = hold_back
         self.on_release = on_release
-        self.write_raw = write_raw
-
-    # ---- the two queries --------------------------------------------------------
-
-    def _source(self) -> DataFrame:
-        return stream_landing(self.spark, self.landing)
+        self.name = name
+        self._made: list[str] = []
 
     def run_available(self) -> None:
-        """Process everything landed so far, then stop (a catch-up run of both queries;
-        the raw sink only when ``write_raw``)."""
-        if self.write_raw:
-            raw = (
-                landed_to_raw(self._source(), keep=())
-                .select(*RAW_COLUMNS)
-                .writeStream.format("parquet")
-                .partitionBy("D_Date")
-                .option("checkpointLocation", self.raw_checkpoint)
-                .trigger(availableNow=True)
-                .start(self.raw_path)
-            )
-            raw.awaitTermination()
-        held = (
-            self._source()
-            .writeStream.foreachBatch(self._publish)
-            .option("checkpointLocation", self.holdback_checkpoint)
+        """Load everything landed so far, then stop."""
+        query = (
+            stream_landing(self.spark, self.landing)
+            .writeStream.foreachBatch(self._load)
+            .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(availableNow=True)
             .start()
         )
-        held.awaitTermination()
-
-    def start(self, trigger_seconds: int = 60):
-        """Start both queries with a processing-time trigger; returns the two handles."""
-        raw = (
-            landed_to_raw(self._source(), keep=())
-            .select(*RAW_COLUMNS)
-            .writeStream.format("parquet")
-            .partitionBy("D_Date")
-            .option("checkpointLocation", self.raw_checkpoint)
-            .trigger(processingTime=f"{trigger_seconds} seconds")
-            .start(self.raw_path)
-        )
-        held = (
-            self._source()
-            .writeStream.foreachBatch(self._publish)
-            .option("checkpointLocation", self.holdback_checkpoint)
-            .trigger(processingTime=f"{trigger_seconds} seconds")
-            .start()
-        )
-        return raw, held
+        query.awaitTermination()
 
     # ---- one micro-batch ------------------------------------------------------------
 
-    def _state_before(self, batch_id: int):
-        """Open keys and partials left by batch ``batch_id - 1``.
-
-        Micro-batch ids are consecutive and every batch writes its state, so
-        the previous state is read straight from its own partition folder;
-        no listing of earlier batches. A batch that left nothing open wrote
-        no folder, which reads as no state.
-        """
-        previous = f"{self.state_path}/batch_id={batch_id - 1}"
-        if batch_id == 0 or not path_exists(self.spark, previous):
-            return None, None
-        if path_exists(self.spark, f"{self.state_path}/batch_id={flush_id(batch_id - 1)}"):
-            # A flush took all that was open; one that a crash cut short is completed here.
-            self._publish_open(batch_id - 1)
-            return None, None
-        rows = self.spark.read.schema(STATE_ROW_SCHEMA).parquet(previous)
-        keys = rows.where(F.col("kind") == "key").select(*hb.KEY)
-        partials = rows.where(F.col("kind") == "partial").select(*hb.KEY, *hb.ROUTE, "n", "t")
-        return keys, partials
-
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
+        raw = landed_to_raw(batch)
+        number = release_number(batch_id)
+        if self.store is not None:
+            self.store.write_load(RAW_TABLE, raw.select(*RAW_COLUMNS), f"{self.name}-{number}")
+        # Rows of single transits are never held: only their sums per poll, minute and route.
+        rows = hb.poll_rollups(raw.withColumn("poll", poll_of(F.col("poll_start")))).persist()
         try:
-            raw = landed_to_raw(batch).withColumn("poll", poll_of(F.col("poll_start")))
-            keys, partials = self._state_before(batch_id)
-            released, open_keys, open_partials = hb.hold_back_step(
-                hb.poll_rows(raw), keys, partials, self.hold_back
-            )
-            out = released.select(
-                *AGGR_COLUMNS,
-                poll_start_of(F.col("release_poll")).alias("poll_start"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-            )
-            _overwrite_partition(out, self.release_path, ("Date", "batch_id"))
-            state = open_keys.select(
-                F.lit("key").alias("kind"), *hb.KEY, *[F.lit(None).cast("long").alias(c) for c in ("Source", "Destination", "n", "t")]
-            ).unionByName(open_partials.select(F.lit("partial").alias("kind"), *hb.KEY, *hb.ROUTE, "n", "t"))
-            _overwrite_partition(state.withColumn("batch_id", F.lit(batch_id).cast("long")), self.state_path)
+            released, still_open = hb.hold_back_step(rows, self._left_open(batch_id), self.hold_back)
+            self._publish(released.withColumn("poll_start", poll_start_of(F.col("release_poll"))), number)
+            still_open.write.mode("overwrite").parquet(self._open_path(batch_id))
         finally:
-            batch.unpersist()
+            rows.unpersist()
+        self._made.append(self._open_path(batch_id))
+        # A batch that runs again needs the state before it; older ones are done with.
+        for path in self._made[:-2]:
+            remove_made_folder(self.spark, path)
+        self._made = self._made[-2:]
+
+    def _open_path(self, batch_id: int) -> str:
+        return f"{self.root}/open/{batch_id}"
+
+    def _flush_path(self, batch_id: int) -> str:
+        return f"{self.root}/flushes/{batch_id}"
+
+    def _left_open(self, batch_id: int) -> DataFrame | None:
+        """What the previous batch left open; nothing if it was the first or a flush followed it."""
+        if batch_id == 0:
+            return None
+        if path_exists(self.spark, self._flush_path(batch_id - 1)):
+            # One that a crash cut short is completed here.
+            self._complete_flush(batch_id - 1)
+            return None
+        return self.spark.read.schema(OPEN_SCHEMA).parquet(self._open_path(batch_id - 1))
+
+    def _publish(self, released: DataFrame, number: int) -> None:
+        """Write what is released, then add it to the stored table from there."""
+        path = f"{self.root}/releases/release={number}"
+        released.select(*AGGR_COLUMNS, "poll_start").write.mode("overwrite").parquet(path)
+        written = self.spark.read.schema(RELEASED_COLUMNS).parquet(path)
+        if self.store is not None:
+            self.store.write_load(AGGR_TABLE, written, f"{self.name}-{number}")
         if self.on_release is not None:
-            self.on_release(self, batch_id)
+            self.on_release(written.select(*AGGR_COLUMNS), number)
 
     # ---- stopping for good --------------------------------------------------------------
 
@@ -195,57 +163,42 @@ class TransitStream:
 
         The stream may be started again later; it then begins without open buckets.
         """
-        if not path_exists(self.spark, self.state_path):
-            return
-        state = self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path)
-        last = state.where(F.col("batch_id") >= 0).agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return
-        # The record comes first: a restart that finds it completes the flush.
-        record = self.spark.createDataFrame([("flush", *[None] * 6, flush_id(last))], STATE_SCHEMA)
-        _overwrite_partition(record, self.state_path)
-        self._publish_open(last)
-
-    def _publish_open(self, last: int) -> None:
-        """Publish what batch ``last`` left open; doing so again changes nothing."""
-        rows = self.spark.read.schema(STATE_ROW_SCHEMA).parquet(f"{self.state_path}/batch_id={last}")
-        partials = rows.where(F.col("kind") == "partial")
-        out = hb.flush(partials.select(*hb.KEY, *hb.ROUTE, "n", "t")).select(
-            *AGGR_COLUMNS,
-            F.lit(None).cast("timestamp_ntz").alias("poll_start"),
-            F.lit(flush_id(last)).cast("long").alias("batch_id"),
-        )
-        _overwrite_partition(out, self.release_path, ("Date", "batch_id"))
-        if self.on_release is not None:
-            self.on_release(self, flush_id(last))
+        last = max((int(name) for name in names_in(self.spark, f"{self.root}/open")), default=None)
+        if last is not None:
+            # The record comes first: a restart that finds it completes the flush.
+            make_folder(self.spark, self._flush_path(last))
+            self._complete_flush(last)
+
+    def _complete_flush(self, last: int) -> None:
+        done = f"{self._flush_path(last)}/done"
+        if not path_exists(self.spark, done):
+            left = self.spark.read.schema(OPEN_SCHEMA).parquet(self._open_path(last))
+            self._publish(hb.flush(left).withColumn("poll_start", F.lit(None).cast("timestamp_ntz")), release_number(last, True))
+            make_folder(self.spark, done)
 
-    # ---- reading the results ------------------------------------------------------------
+    # ---- reading the releases -------------------------------------------------------------
 
     def releases(self) -> DataFrame:
-        """Every published row: the aggr columns, ``poll_start`` (NULL for the flush) and ``batch_id``.
+        """Every published row: the aggr columns and ``poll_start``, the poll that released it (NULL for a flush)."""
+        rows = self.spark.read.schema(RELEASED_COLUMNS).parquet(f"{self.root}/releases")
+        return rows.select(*AGGR_COLUMNS, "poll_start")
 
-        The table is partitioned by day, then batch, so day filters prune.
-        """
-        rows = self.spark.read.schema(RELEASE_SCHEMA).parquet(self.release_path)
-        return rows.select(*AGGR_COLUMNS, "poll_start", "batch_id")
-
-    def aggr(self) -> DataFrame:
-        return self.releases().select(*AGGR_COLUMNS)
-
-    def raw(self) -> DataFrame:
-        """The raw table as the file sink committed it."""
-        return self.spark.read.schema(RAW).parquet(self.raw_path).select(*RAW_COLUMNS)
-
-
-def _overwrite_partition(rows: DataFrame, path: str, partition_by=("batch_id",)) -> None:
-    """Replace the partitions present in ``rows`` (always keyed by ``batch_id``);
-    other batches stay. A replayed batch writes the same partitions again.
-    Rows are first grouped by partition, so each partition gets one file
-    rather than one per task."""
-    (
-        rows.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+
+def load_live(ingest: Ingest, stream: TransitStream, read_source: Callable[[], DataFrame], **clock) -> None:
+    """Poll the source every minute, load what it brings and, once stopped, publish what is still open.
+
+    ``clock`` takes ``stopped``, ``now`` and ``sleep`` of ``Ingest.poll``. An
+    increment is removed after the stream has loaded it and the next one. A
+    later call with the same folders goes on where this one stopped, also
+    after a crash.
+    """
+
+    def load() -> None:
+        stream.run_available()
+        ingest.remove_consumed()
+
+    # What a crash left landed but not loaded; without any, the stream has nothing to read yet.
+    if ingest.cursor():
+        stream.run_available()
+    ingest.poll(read_source, load, **clock)
+    stream.flush()

@@ -10,7 +10,6 @@ own; a cluster session must name one.
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,6 +48,21 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions present in ``rows`` in the table at ``path``; others stay.
+
+    Rows are first grouped by partition, so that each gets a few files rather
+    than one per task.
+    """
+    (
+        rows.hint("rebalance", *columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*columns)
+        .parquet(path)
+    )
+
+
 def _located(spark: SparkSession, path: str) -> tuple:
     """A path and its file system, as the cluster's storage layer knows them."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -75,9 +89,12 @@ def remove_made_folder(spark: SparkSession, path: str) -> None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists (a Spark read of it resolves)."""
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether a file or folder exists."""
+    files, located = _located(spark, path)
+    return files.exists(located)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders directly in a folder; none if it doesn't exist."""
+    files, folder = _located(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
