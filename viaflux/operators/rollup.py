@@ -193,6 +193,35 @@ def cursor_high_water(transits: DataFrame) -> DataFrame:
     )
 
 
+def station_minute_rollup(messages: DataFrame, stations: DataFrame, lane_limit=DEFAULT_LANE_LIMIT) -> DataFrame:
+    """One minute rollup over the transits of all exit stations in the single column of ``stations``."""
+    known = sized_broadcast(stations.toDF("n_estacion_c").distinct())
+    transits = messages.join(known, "n_estacion_c", "left_semi").where(
+        transit_condition(lane_limit=lane_limit, station_col=F.col("n_estacion_c"))
+    )
+    return route_minute_rollup(source_raw(transits))
+
+
+def compare_rollups(stored_rows: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per day, the vehicles of two rollups and the number of keys in which they differ.
+
+    Repeated rows of either side are merged first. A key differs when one side
+    lacks it or has another count or travel time; one with a NULL id has no
+    counterpart and always differs. The join takes over the partitioning of
+    the aggregates.
+    """
+    sides = [
+        compact_aggr(rows).select(*KEYS, F.col("AHT").alias(f"{side}_vehicles"), F.col("Travel_Time").alias(f"{side}_travel"))
+        for side, rows in (("stored", stored_rows), ("source", fresh))
+    ]
+    same = (F.col("stored_vehicles") == F.col("source_vehicles")) & (F.col("stored_travel") == F.col("source_travel"))
+    return sides[0].join(sides[1], KEYS, "full").groupBy("Date").agg(
+        *[F.coalesce(F.sum(f"{side}_vehicles"), F.lit(0)).alias(f"{side}_vehicles") for side in ("stored", "source")],
+        F.count_if(~F.coalesce(same, F.lit(False))).alias("differing_keys"),
+        (F.count("source_travel") > 0).alias("in_source"),
+    )
+
+
 def plaza_minute_rollup(
     messages: DataFrame, plazas: DataFrame, lane_limit=DEFAULT_LANE_LIMIT
 ) -> DataFrame:

@@ -247,11 +247,15 @@ def series_over_range(
     ignore_unknown: bool = False,
     days_before: int = 0,
     station_plaza_column: str = None,
+    days_of: DataFrame = None,
 ) -> DataFrame:
-    """Dense series of every member at ``scopes`` for every day of the data's range."""
+    """Dense series of every member at ``scopes`` for every day of the data's range.
+
+    The range is that of the usable rows, or of the ``d_date`` values of ``days_of``.
+    """
     usable = usable_rollups(minute_rollups, plazas, station_plaza_column)
     maps = minute_maps(scope_minute_stats(usable, scopes))
-    frames = range_frames(scope_members(plazas, scopes), usable, days_before)
+    frames = range_frames(scope_members(plazas, scopes), usable if days_of is None else days_of, days_before)
     return dense_series(frames, maps, ignore_unknown)
 
 

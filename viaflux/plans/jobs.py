@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viaflux import workspace
 from viaflux.operators import quality
-from viaflux.operators.rollup import rollup_history_as_aggr
+from viaflux.operators.rollup import rollup_history_as_aggr, station_minute_rollup
 from viaflux.operators.transits import source_to_raw as conform_source
 from viaflux.plans import loading, reports, tables
 from viaflux.sources.extracts import csv_scan as parse_lines
@@ -85,6 +85,15 @@ def backfill_days(
     return store.aggr().where(F.col("Date").isin(days))
 
 
+def repair_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load aggr with the rollup history, then replace the days that disagree with the source
+    of all plazas; returns what was compared and replaced, day by day."""
+    store = fresh_store(spark, "repair")
+    store.append_aggr(rollup_history_as_aggr(tables.minute_rollups(spark, data_dir)))
+    stations = tables.toll_plazas(spark, data_dir).select("n_station")
+    return loading.repair_days(store, station_minute_rollup(tables.lane_messages(spark, data_dir), stations))
+
+
 def source_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the raw table for every day of the source; returns it read back."""
     store = fresh_store(spark, "source_to_raw")

@@ -7,6 +7,8 @@
   rows ends up empty in both.
 * ``close_days``: replace the days that a live load brought in the same way,
   and report what that merged.
+* ``repair_days``: compare stored rollups with the source and replace the
+  days that differ.
 * ``export_csv``: one day's normalised extract as headerless CSV files that
   ``load_csv`` reads back; no table is touched.
 
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viaflux.functions.fields import csv_field
-from viaflux.operators.rollup import route_minute_rollup
+from viaflux.operators.rollup import compare_rollups, route_minute_rollup
 from viaflux.operators.transits import conform_raw, source_to_raw, with_travel_time
 from viaflux.schemas import RAW_TRANSIT_COLUMNS
 from viaflux.sources.extracts import csv_scan, extract_quarantine
@@ -116,6 +118,25 @@ def close_days(store: TransitStore, messages: DataFrame, days: list[str] | None
     return report.select("D_Date", "raw_rows", "live_rows", "live_vehicles", "closed_rows", "closed_vehicles")
 
 
+def repair_days(store: TransitStore, fresh: DataFrame) -> DataFrame:
+    """Replace the days of aggr that differ from ``fresh``, a rollup of the source; report every day.
+
+    Days that ``fresh`` has no rows for stay as they are, as the source may no
+    longer hold them. A second run replaces nothing. Returns one row per day
+    found on either side: both vehicle counts before the repair, the keys that
+    differed and whether the day was replaced.
+    """
+    fresh = stored(fresh, "source-rollup")
+    compared = stored(compare_rollups(store.aggr(), fresh), "compared-days")
+    stale = (F.col("differing_keys") > 0) & F.col("in_source")
+    # One value per calendar day.
+    days = [row[0] for row in compared.where(stale).select("Date").collect()]
+    store.replace_days(AGGR_TABLE, fresh.where(F.col("Date").isin(days)), days)
+    return compared.select(
+        F.col("Date").alias("d_date"), "stored_vehicles", "source_vehicles", "differing_keys", stale.alias("reloaded")
+    )
+
+
 def csv_lines(messages: DataFrame, day: str, station=DEFAULT_STATION, lane_limit=DEFAULT_LANE_LIMIT) -> DataFrame:
     """One day's filtered, normalised extract as headerless 15-field CSV lines."""
     rows = conform_raw(

@@ -7,7 +7,7 @@ tables - and returns a lazy DataFrame over the whole tables.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viaflux.operators import arrivals, panels, rollup, routes, series, transits
+from viaflux.operators import arrivals, incidents, panels, rollup, routes, series, transits
 from viaflux.operators.series import MEMBER_COLUMNS
 from viaflux.plans import tables
 from viaflux.sources import lane_messages as lm
@@ -109,7 +109,8 @@ def plaza_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_rate_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """From source rows straight to each plaza's vehicles-per-hour series.
 
-    The rollup is stored first, as the series takes both its days and its values from it.
+    The rollup is stored first, as the series takes both its days and its values from it:
+    every day from the first to the last with a rollup row, whatever its route or minute.
     """
     messages = tables.lane_messages(spark, data_dir)
     plazas = tables.toll_plazas(spark, data_dir)
@@ -123,7 +124,9 @@ def hourly_rate_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("AHT").alias("aht"),
         F.col("Travel_Time").alias("travel_time"),
     )
-    out = series.series_over_range(as_history, plazas, ("total",), station_plaza_column="station_plaza")
+    out = series.series_over_range(
+        as_history, plazas, ("total",), station_plaza_column="station_plaza", days_of=as_history
+    )
     return out.select("plaza", "d_date", "t_time", "vehicles_per_hour")
 
 
@@ -268,6 +271,11 @@ def all_scope_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*MEMBER_COLUMNS, "d_date", "t_time", "vehicles_per_hour", travel.alias("travel_minutes"))
 
 
+def traffic_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a route was unusually slow or empty beside the same weekday of the two weeks before."""
+    return incidents.traffic_incidents(tables.minute_rollups(spark, data_dir), tables.toll_plazas(spark, data_dir))
+
+
 def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plaza's total rate for every anchor day beside the same weekday one and two weeks earlier."""
     rollups = tables.minute_rollups(spark, data_dir)

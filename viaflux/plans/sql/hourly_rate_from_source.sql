@@ -78,8 +78,8 @@ members AS (
 ),
 days AS (
     SELECT strftime(d, '%Y-%m-%d') AS d_date
-    FROM (SELECT unnest(generate_series(min(CAST(d_date AS DATE)) - INTERVAL 0 DAY,
-                                        max(CAST(d_date AS DATE)), INTERVAL 1 DAY)) AS d FROM usable)
+    FROM (SELECT unnest(generate_series(min(CAST(Date AS DATE)), max(CAST(Date AS DATE)), INTERVAL 1 DAY)) AS d
+          FROM prolled)
 ),
 grid AS (
     SELECT f.*, g.minute_of_day

@@ -5,6 +5,9 @@ partitioned JDBC read of one day above a cursor (``jdbc_day_extract``). Both
 give the same columns, so every later step is shared.
 """
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +76,37 @@ def typed_messages(source: DataFrame) -> DataFrame:
     )
 
 
+# How a MySQL source gives the columns whose types differ: times of day as seconds, zero dates as NULL.
+MYSQL_COLUMNS = {
+    "t_hora_c": "TIME_TO_SEC(t_hora_c)",
+    "t_obu_time": "TIME_TO_SEC(t_obu_time)",
+    "d_obu_data": "NULLIF(d_obu_data, '0000-00-00')",
+}
+
+
+def day_where(day: str, cursor: int = 0, station: int = DEFAULT_STATION, lane_limit: int = DEFAULT_LANE_LIMIT) -> str:
+    """The WHERE clause of one day's completed transits above a cursor."""
+    return (
+        f"d_data_c = DATE '{dt.date.fromisoformat(day)}' AND indice > {int(cursor)} AND n_estacion_c = {int(station)}"
+        f" AND n_via_c < {int(lane_limit)} AND n_avance_x = 0"
+    )
+
+
+def index_slices(where: str, first: int, last: int, parts: int) -> list[str]:
+    """``where`` split into at most ``parts`` clauses over equal stretches of indice from ``first`` to ``last``."""
+    parts = max(1, min(parts, last - first + 1))
+    starts = [first + (last - first + 1) * i // parts for i in range(parts + 1)]
+    return [f"{where} AND indice >= {a} AND indice < {b}" for a, b in zip(starts, starts[1:])]
+
+
+def slice_query(table: str, where: str, columns: dict[str, str] | None = None) -> str:
+    """The transit columns of the matching rows as a subquery; ``columns`` gives SQL for some of them."""
+    found = columns or {}
+    names = ["indice", *SOURCE_TRANSIT_COLUMNS]
+    shown = [f"{found[name]} AS {name}" if name in found else name for name in names]
+    return f"(SELECT {', '.join(shown)} FROM {table} WHERE {where}) s"
+
+
 def jdbc_day_extract(
     spark: SparkSession,
     url: str,
@@ -83,35 +117,20 @@ def jdbc_day_extract(
     lane_limit=DEFAULT_LANE_LIMIT,
     num_partitions: int = 8,
     properties: dict = None,
+    columns: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read one day's transits above a cursor straight from a JDBC source.
-
-    The read is split on ``indice`` between the day's smallest and largest
-    matching index (one small pushed-down aggregate query finds them), so
-    ``num_partitions`` connections each fetch a slice. The day, cursor,
-    station, lane and advance filters are pushed into each slice's WHERE
-    clause. For a MySQL source, pass ``table`` as a subquery that selects the
-    TIME columns as seconds and maps zero dates to NULL.
+    """Read one day's transits above a cursor straight from a JDBC source, in transit-time order.
+
+    One small aggregate query finds the smallest and largest matching index;
+    ``num_partitions`` connections then each fetch a stretch between them, with
+    all filters in the WHERE clause. ``columns`` gives SQL for columns that the
+    source must convert, such as ``MYSQL_COLUMNS``.
     """
     props = dict(properties or {})
-    where = (
-        f"d_data_c = DATE '{day}' AND indice > {int(cursor)} AND n_estacion_c = {int(station)}"
-        f" AND n_via_c < {int(lane_limit)} AND n_avance_x = 0"
-    )
-    bounds_sql = f"(SELECT MIN(indice) AS lo, MAX(indice) AS hi FROM {table} WHERE {where}) b"
-    bounds = spark.read.jdbc(url, bounds_sql, properties=props).first()
+    where = day_where(day, cursor, station, lane_limit)
+    bounds = spark.read.jdbc(url, f"(SELECT MIN(indice) AS lo, MAX(indice) AS hi FROM {table} WHERE {where}) b", properties=props).first()
     if bounds is None or bounds[0] is None:
-        empty = spark.createDataFrame([], LANE_MESSAGES)
-        return empty.select("indice", *SOURCE_TRANSIT_COLUMNS)
-    lo, hi = int(bounds[0]), int(bounds[1])
-    source = spark.read.jdbc(
-        url,
-        table,
-        column="indice",
-        lowerBound=lo,
-        upperBound=hi + 1,
-        numPartitions=max(1, min(num_partitions, hi - lo + 1)),
-        properties=props,
-    )
-    typed = typed_messages(source)
-    return day_extract(typed, day, cursor, station, lane_limit)
+        return spark.createDataFrame([], LANE_MESSAGES).select("indice", *SOURCE_TRANSIT_COLUMNS)
+    slices = index_slices(where, int(bounds[0]), int(bounds[1]), num_partitions)
+    parts = [spark.read.jdbc(url, slice_query(table, part, columns), properties=props) for part in slices]
+    return typed_messages(reduce(DataFrame.unionAll, parts)).orderBy("t_hora_c")
