@@ -9,8 +9,10 @@ from viaflux.plans import loading, reports
 from viaflux.plans.jobs import fresh_store
 from viaflux.schemas import AGGR, LANE_MESSAGES, MINUTE_ROLLUPS
 from viaflux.sources import lane_messages as lm
+from viaflux.sources.extracts import csv_scan, extract_quarantine
 from viaflux.sources.topology import TOLL_PLAZAS
-from viaflux.streaming.ingest import Ingest
+from viaflux.streaming import rollup_stream
+from viaflux.streaming.ingest import Ingest, stream_landing
 from viaflux.streaming.transit_stream import TransitStream
 from viaflux.workspace import fresh_folder
 
@@ -94,6 +96,31 @@ def test_incidents_are_unbroken_runs_beside_both_earlier_weeks(spark, plazas):
     }
 
 
+def test_an_integer_beyond_64_bits_is_reported_and_not_lost(spark):
+    # Made-up extract lines: the message number has 20 digits in one; a key may have as many.
+    line = "{},6,2,2026-03-02,08:00:00,{},14,31,1,0,1,3,2026-03-02,07:50:00,1"
+    rows = [("a", 1, line.format(12, "9" * 40)), ("a", 2, line.format("9" * 20, 1)), ("a", 3, line.format(9223372036854775807, 1))]
+    lines = spark.createDataFrame(rows, "path string, line_no long, line string")
+    assert [(r.line_no, r.N_Message) for r in csv_scan(lines).orderBy("line_no").collect()] == [(1, 12), (3, 9223372036854775807)]
+    assert [(r.line_no, r.reason, r.n_fields) for r in extract_quarantine(lines).collect()] == [(2, "out_of_range", 15)]
+
+
+def test_the_bounded_stream_drops_only_what_its_closed_windows_had(spark):
+    root = fresh_folder(spark, "bounded-test")
+    eight = dt.datetime(2026, 3, 2, 8)
+    minute = lambda n: eight + dt.timedelta(minutes=n)
+    # Received in three batches: 08:00 and 08:50; then 08:00 again and 08:30; then 08:49.
+    source = messages(spark, [(minute(0), 14, 31, 0), (minute(50), 14, 31, 0), (eight + dt.timedelta(seconds=5), 14, 31, 60)]
+                      + [(minute(30), 14, 31, 31), (minute(49), 14, 31, 30)])
+    for last in (55, 65, 90):
+        Ingest(spark, f"{root}/landing").land(source, minute(last))
+        rolled = rollup_stream.bounded_rollup_stream(stream_landing(spark, f"{root}/landing"))
+        rollup_stream.run_available(rolled, f"{root}/changelog", f"{root}/checkpoint")
+    found = {(r.window_start, r.AHT) for r in rollup_stream.latest_windows(spark, f"{root}/changelog").collect()}
+    # The newest event was 08:50, so windows up to 08:20 were closed when the second 08:00 came.
+    assert found == {(minute(0), 1), (minute(30), 1), (minute(49), 1), (minute(50), 1)}
+
+
 def test_jdbc_slices_cover_every_index_once_and_keep_the_filter():
     where = lm.day_where("2026-03-23", cursor=7)
     assert where == "d_data_c = DATE '2026-03-23' AND indice > 7 AND n_estacion_c = 6 AND n_via_c < 20 AND n_avance_x = 0"
