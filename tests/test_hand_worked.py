@@ -3,13 +3,17 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from viaflux.operators.incidents import traffic_incidents
-from viaflux.plans import loading, reports
+from viaflux.operators.rollup import route_minute_rollup
+from viaflux.operators.routes import vehicles_on_road
+from viaflux.operators.transits import source_to_raw
+from viaflux.plans import loading, reports, tables
 from viaflux.plans.jobs import fresh_store
 from viaflux.schemas import AGGR, LANE_MESSAGES, MINUTE_ROLLUPS
 from viaflux.sources import lane_messages as lm
-from viaflux.sources.extracts import csv_scan, extract_quarantine
+from viaflux.sources.extracts import csv_scan, extract_quarantine, read_landed_text
 from viaflux.sources.topology import TOLL_PLAZAS
 from viaflux.streaming import rollup_stream
 from viaflux.streaming.ingest import Ingest, stream_landing
@@ -22,7 +26,8 @@ def messages(spark, rows):
     made = []
     for i, (at, source, destination, late) in enumerate(sorted(rows, key=lambda r: r[0] + dt.timedelta(minutes=r[3])), 1):
         seconds = at.hour * 3600 + at.minute * 60 + at.second
-        entry = (at.date(), seconds - 600)
+        entered = at - dt.timedelta(minutes=10)
+        entry = (entered.date(), entered.hour * 3600 + entered.minute * 60 + entered.second)
         made.append((i, i, 6, 2, at.date(), seconds, "0000000000", source, destination, 1, 0, 1, 3, *entry, 1, 0, at + dt.timedelta(minutes=late)))
     return spark.createDataFrame(made, LANE_MESSAGES)
 
@@ -105,6 +110,30 @@ def test_an_integer_beyond_64_bits_is_reported_and_not_lost(spark):
     assert [(r.line_no, r.reason, r.n_fields) for r in extract_quarantine(lines).collect()] == [(2, "out_of_range", 15)]
 
 
+def test_recovered_transits_are_added_once(spark, small_dir):
+    source, lines = tables.lane_messages(spark, small_dir), tables.extract_lines(spark, small_dir)
+    store = fresh_store(spark, "recover_test")
+    store.append_raw(source_to_raw(source))
+    store.append_aggr(route_minute_rollup(store.raw()))
+    before, exported = store.raw().count(), fresh_folder(spark, "export")
+    loading.export_csv(source, "2026-03-23", exported)
+    exported = read_landed_text(spark, exported)
+    assert {r.added for r in loading.recover_extracts(store, exported).collect()} == {0} and store.raw().count() == before
+    first = loading.recover_extracts(store, lines).agg(F.sum("added")).first()[0]
+    assert first > 0 and store.raw().count() == before + first
+    assert loading.recover_extracts(store, lines.unionByName(exported)).agg(F.sum("added")).first()[0] == 0
+    rolled = route_minute_rollup(store.raw())
+    assert store.aggr().exceptAll(rolled).isEmpty() and rolled.exceptAll(store.aggr()).isEmpty()
+
+
+def test_vehicles_are_on_the_road_from_entry_until_their_transit(spark, plazas):
+    # Trips take ten minutes: one over midnight, one that begins before the first day with a transit.
+    rows = [(dt.datetime(2026, 3, 3, 0, 5), 14, 31, 0), (dt.datetime(2026, 3, 3, 0, 5, 30), 14, 31, 0), (dt.datetime(2026, 3, 2, 0, 2), 14, 31, 0)]
+    found = {(r.d_date, r.t_time): r.vehicles for r in vehicles_on_road(messages(spark, rows), plazas).collect()}
+    late = {("2026-03-02", "23:55"): 1} | {("2026-03-02", f"23:5{i}"): 2 for i in range(6, 10)}
+    assert found == late | {("2026-03-03", f"00:0{i}"): 2 for i in range(5)} | {("2026-03-03", "00:05"): 1, ("2026-03-02", "00:00"): 1, ("2026-03-02", "00:01"): 1}
+
+
 def test_the_bounded_stream_drops_only_what_its_closed_windows_had(spark):
     root = fresh_folder(spark, "bounded-test")
     eight = dt.datetime(2026, 3, 2, 8)

@@ -93,6 +93,18 @@ def wallclock_stamp(date_txt, time_txt) -> Column:
     )
 
 
+def padded_date(text) -> Column:
+    """A real date with its month and day in two digits (``2026-3-5``); other text as it is."""
+    day = wallclock_stamp(text, F.lit("0:0:0")).cast("date")
+    return F.coalesce(date_text(day), _c(text))
+
+
+def padded_time(text) -> Column:
+    """A real time of day with all parts in two digits (``7:4:9``); other text as it is."""
+    stamp = wallclock_stamp(F.lit("2000-01-01"), text)
+    return F.coalesce(clock_text(F.hour(stamp) * 3600 + F.minute(stamp) * 60 + F.second(stamp)), _c(text))
+
+
 def travel_seconds(
     exit_date, exit_time, entry_date, entry_time, entry_ok, tag_payment
 ) -> Column:

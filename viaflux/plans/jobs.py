@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viaflux import workspace
 from viaflux.operators import quality
-from viaflux.operators.rollup import rollup_history_as_aggr, station_minute_rollup
+from viaflux.operators.rollup import rollup_history_as_aggr, route_minute_rollup, station_minute_rollup
 from viaflux.operators.transits import source_to_raw as conform_source
 from viaflux.plans import loading, reports, tables
 from viaflux.sources.extracts import csv_scan as parse_lines
@@ -63,6 +63,15 @@ def load_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.aggr()
 
 
+def recover_from_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored tables from the source, then add the transits that only the landed
+    extracts have; returns what each file brought."""
+    store = fresh_store(spark, "recover")
+    _all_days(store, tables.lane_messages(spark, data_dir))
+    store.append_aggr(route_minute_rollup(store.raw()))
+    return loading.recover_extracts(store, tables.extract_lines(spark, data_dir))
+
+
 # ---- day reloads from the source -------------------------------------------------
 
 
@@ -182,8 +191,8 @@ def series_all_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transit_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily data-quality counts over the raw rows of every source day."""
-    return quality.transit_quality_audit(conform_source(tables.lane_messages(spark, data_dir)))
+    """Daily data-quality counts over the transits of every source day."""
+    return quality.transit_quality_audit(tables.lane_messages(spark, data_dir))
 
 
 def route_daily_median_travel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 * ``load_csv``: landed CSV extract lines -> raw and aggr, appended (loading
   the same lines twice stores them twice); rejected lines are quarantined.
+* ``recover_extracts``: add from extract lines only the transits that raw lacks.
 * ``reload_day`` / ``backfill``: replace whole days of raw and aggr from the
   source table; rerunning leaves the same tables, and a day without source
   rows ends up empty in both.
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viaflux.functions.fields import csv_field
+from viaflux.functions.temporal import padded_date, padded_time
 from viaflux.operators.rollup import compare_rollups, route_minute_rollup
 from viaflux.operators.transits import conform_raw, source_to_raw, with_travel_time
 from viaflux.schemas import RAW_TRANSIT_COLUMNS
@@ -49,6 +51,46 @@ def load_csv(store: TransitStore, lines: DataFrame) -> None:
     store.quarantine(extract_quarantine(lines))
 
 
+def _padded(transits: DataFrame) -> DataFrame:
+    """Transits with real dates and times written as the source's are."""
+    return transits.withColumns(
+        {c: padded_date(c) for c in ("D_Date", "D_Obu_Entry_Date")} | {c: padded_time(c) for c in ("T_Time", "T_Obu_Entry_Time")}
+    )
+
+
+def recover_extracts(store: TransitStore, lines: DataFrame) -> DataFrame:
+    """Add the transits of landed extract lines that raw lacks, and roll their days up anew.
+
+    A transit is known when a raw row has the same fifteen values, NULLs being
+    equal; an unknown one is added once, however many lines carry it. Bad lines
+    go to the quarantine table. Returns one row per file: its lines, the
+    rejected ones, the transits it brought (those in several files count for
+    the first) and all other lines as known.
+
+    Only the days that the extracts name are read from raw. The days' rollups
+    are replaced before the transits are added, so a run that fails in between
+    leaves them to be added by the next; a run after that adds nothing.
+    """
+    rejected = stored(extract_quarantine(lines), "rejected-lines")
+    store.quarantine(rejected)
+    found = _padded(csv_scan(lines)).groupBy(*RAW_TRANSIT_COLUMNS).agg(F.min("path").alias("path"))
+    found = stored(with_travel_time(found, keep=("path",)), "extract-transits")
+    # One value per transit day that the files name.
+    days = [row[0] for row in found.select("D_Date").distinct().collect()]
+    held = store.raw().where(F.col("D_Date").isin(days) | F.col("D_Date").isNull()).alias("held")
+    same = [F.col(f"found.{c}").eqNullSafe(F.col(f"held.{c}")) for c in RAW_TRANSIT_COLUMNS]
+    added = stored(found.alias("found").join(held, same, "left_anti"), "recovered-transits")
+    gained = [row[0] for row in added.select("D_Date").distinct().collect() if row[0] is not None]
+    whole = store.raw().where(F.col("D_Date").isin(gained)).unionByName(added.drop("path"))
+    store.replace_days(AGGR_TABLE, route_minute_rollup(whole), gained)
+    store.append_raw(added)
+    counts = lines.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
+    for name, rows in (("rejected", rejected), ("added", added)):
+        counts = counts.join(rows.groupBy("path").agg(F.count(F.lit(1)).alias(name)), "path", "left")
+    report = counts.na.fill(0)
+    return report.withColumn("known", F.col("n_lines") - F.col("rejected") - F.col("added"))
+
+
 def day_list(start: str, end_exclusive: str) -> list[str]:
     """Calendar days from ``start`` up to but not including ``end_exclusive`` (empty when start >= end)."""
     first = dt.date.fromisoformat(start)

@@ -156,6 +156,11 @@ def route_travel_time_percentiles(
     return routes.route_travel_time_percentiles(messages, plazas, first_day, last_day)
 
 
+def vehicles_on_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles under way on each plaza's routes at every minute."""
+    return routes.vehicles_on_road(tables.lane_messages(spark, data_dir), tables.toll_plazas(spark, data_dir))
+
+
 # ---- stored rollup history and series ---------------------------------------
 
 
