@@ -123,6 +123,17 @@ def test_arc_files_come_back_as_warc(spark):
     assert {u: r.record_type for u, r in got.items() if r.record_type != "response"} == {"http://c/": "revisit"}
     assert got["http://c/"].refers_to_id == got["http://a/x y"].record_id
     assert got["http://c/"].date == "1998-01-01T00:00:00Z"
+    sized = {r.uri: (r.payload_bytes, r.payload_digest) for r in arc.with_payload_sizes(arc.read_warc(spark, path)).collect()}
+    assert sized == {url: (len(payload), b32encode(sha1(payload).digest()).decode()) for url, _, payload in pages + late}
+
+
+def test_a_damaged_payload_is_reported(spark):
+    path = fresh_folder(spark, "warc-test")
+    captures = arc.with_revisits(arc.read_arc(spark.createDataFrame([("1.arc", make_arc(b"1", [("http://a/", b"1997", b"text")]))], "path string, content binary")))
+    # Made-up damage: another payload of the same length under the first one's digest.
+    arc.write_warc(captures.withColumn("payload", F.encode(F.lit("tent"), "UTF-8")), path)
+    with pytest.raises(Exception, match="doesn't match its digest"):
+        arc.read_warc(spark, path).collect()
 
 
 def test_broken_arc_is_reported():
@@ -152,6 +163,23 @@ def test_words_are_encoded_like_whole_texts(texts, tokenizer):
     assert [np.frombuffer(b, "<u2").tolist() for b in text_encoder(tokenizer)(given)] == want
 
 
+def test_a_spelled_out_end_mark_is_read_as_the_tokenizer_does(spark, tokenizer):
+    from tokenizers import Tokenizer
+
+    definition = json.loads(tokenizer)
+    mark = {"id": len(definition["model"]["vocab"]), "content": "<|end|>", "special": True, "normalized": False}
+    definition["added_tokens"] = [mark | dict.fromkeys(("single_word", "lstrip", "rstrip"), False)]
+    definition = json.dumps(definition)
+    texts = ["den <|end|> gor", "den", "<|end|>", ""]
+    plain = Tokenizer.from_str(definition)
+    want = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert mark["id"] in want[0]
+    path = fresh_folder(spark, "ids-test")
+    huffman.write_ids(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), path, definition, 7)
+    rows = huffman.read_ids(spark, path).orderBy("doc_id").collect()
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in rows] == [[*ids, 7] for ids in want]
+
+
 @pytest.mark.parametrize("counts", [[5], [1, 1], [0, 3, 0, 9, 1], [2**i for i in range(30)]])
 def test_codes_fit_their_limit_and_decode(counts):
     counts = np.array(counts)
@@ -173,6 +201,34 @@ def test_shards_are_even_and_slots_gapless(docs, texts):
     assert np.ptp(np.bincount(spread)) < 40
 
 
+def test_equal_texts_share_a_shard_unless_none_holds_them(spark):
+    rng = random.Random(4)
+    groups = [(sentence(rng, rng.randint(5, 40)), rng.choice([1, 1, 2, 9, 30])) for _ in range(300)]
+    groups.append((sentence(rng, 20), 2000))
+    rows = [text for text, copies in groups for _ in range(copies)]
+    table = spark.createDataFrame(enumerate(rows), "doc_id long, text string")
+    packed = sharding.pack_groups(table, 6).toPandas().sort_values("doc_id")
+    assert packed["size"].tolist() == [len(text) for text in rows] and packed["tokens"].tolist() == [len(text.split()) for text in rows]
+    shards = packed["shard"].groupby(np.array(rows)).nunique()
+    assert shards[groups[-1][0]] > 1 and (shards.drop(groups[-1][0]) == 1).all()
+    for measure in (packed["size"], packed["tokens"], packed["size"] * 0 + 1):
+        held = measure.groupby(packed["shard"]).sum()
+        assert len(held) == 6 and held.max() < 1.1 * held.mean()
+
+
+def test_trees_of_several_shards_miss_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 200)
+    rng = np.random.default_rng(6)
+    centres = rng.integers(0, 2**63, 1500, dtype=np.uint64)
+    flips = [np.bitwise_or.reduce(np.uint64(1) << rng.choice(64, n, replace=False).astype(np.uint64)) for n in rng.integers(1, 7, 1500)]
+    prints = np.unique(np.concatenate([centres, centres ^ np.array(flips, np.uint64)]))
+    table = spark.createDataFrame([(int(p), i) for i, p in enumerate(prints.view(np.int64))], "fingerprint long, doc_id long")
+    found = simhash.links(table, 4).toPandas().to_numpy(np.int64).T
+    near = np.nonzero(np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4)
+    ids = np.arange(len(prints))
+    assert (simhash.smallest_members(ids, *found) == simhash.smallest_members(ids, *near)).all()
+
+
 def test_numbers_are_gapless_over_many_parts(spark):
     rows = spark.range(1000).withColumn("g", F.when(F.col("id") % 3 == 0, "a").otherwise("b"))
     got = number_rows(rows, ["g"], [F.col("id")], "n", rows_per_part=50).toPandas()

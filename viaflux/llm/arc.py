@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viaflux.workspace import stored
+
 FIELDS = {
     b"1": (b"URL", b"IP-address", b"Archive-date", b"Content-type", b"Archive-length"),
     b"2": (
@@ -195,7 +197,10 @@ def convert(archives: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the WARC files under ``path``; ``head`` is the HTTP header."""
+    """One row per record of the WARC files under ``path``; ``head`` is the HTTP header.
+
+    Every payload is hashed again; one that doesn't match its record's digest raises ``BrokenArchive``.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,12 +213,15 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     at = end + int(named["content-length"])
                     http, payload = split_http(content[end:at])
                     at += 4
+                    told = named["warc-payload-digest"].removeprefix("sha1:")
+                    if named["warc-type"] != "revisit" and digest(payload) != told:
+                        raise BrokenArchive(f"{named['warc-record-id']}: the payload doesn't match its digest")
                     values = [
                         named["warc-record-id"].strip("<>"),
                         named["warc-type"],
                         named.get("warc-target-uri"),
                         named["warc-date"],
-                        named["warc-payload-digest"].removeprefix("sha1:"),
+                        told,
                         (named.get("warc-refers-to") or "").strip("<>") or None,
                         named.get("warc-refers-to-target-uri"),
                         named.get("warc-refers-to-date"),
@@ -226,3 +234,22 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     names = [field.split()[0] for field in RECORDS.split(", ")]
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("content").mapInArrow(run, RECORDS)
+
+
+def with_payload_sizes(records: DataFrame) -> DataFrame:
+    """Records as ``read_warc`` gives them, with ``payload_bytes`` in place of ``payload``.
+
+    A revisit has no payload of its own: its size and digest are those of the
+    record it refers to, null if that one is missing.
+    """
+    rows = records.withColumn("payload", F.octet_length("payload").cast("long")).withColumnRenamed("payload", "payload_bytes")
+    rows = stored(rows, "warc-records")
+    referred = rows.where("record_type <> 'revisit'").select(
+        F.col("record_id").alias("refers_to_id"), F.col("payload_bytes").alias("first_bytes"), F.col("payload_digest").alias("first_digest")
+    )
+    revisit = F.col("record_type") == "revisit"
+    return rows.join(referred, "refers_to_id", "left").select(
+        *[c for c in rows.columns if not c.startswith("payload")],
+        F.when(revisit, F.col("first_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.col("first_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+    )

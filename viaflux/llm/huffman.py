@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viaflux.llm.texts import slices
-from viaflux.llm.tokens import text_encoder, width_of
+from viaflux.llm.tokens import library_encoder, width_of
 from viaflux.workspace import stored
 
 MAX_BITS = 16
@@ -110,7 +110,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column
     end = np.array([end_id], width).tobytes()
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
+        encoder = library_encoder(tokenizer)
         for batch in slices(batches, "text", 2 << 20):
             ids = encoder([text or "" for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(

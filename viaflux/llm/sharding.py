@@ -1,8 +1,8 @@
 """Shards that are balanced in bytes, tokens and rows at once, by vector bin packing.
 
-Rows with equal texts form a group. A group that is large against a shard is
-placed on its own, in pieces if need be; there can only be a bounded number of
-those. All others are dealt by hash into a fixed number of bundles of falling
+Rows with equal texts form a group and share a shard, unless they are more than
+a shard holds. A group that is large against a shard is placed on its own;
+there can only be a bounded number of those. All others are dealt by hash into a fixed number of bundles of falling
 size. The driver places these few thousand units, largest first, each in the
 shard whose residual capacity has the highest dot product with the unit; the
 small ones at the end even out what is left.
@@ -18,8 +18,10 @@ from viaflux.operators.joins import sized_broadcast
 from viaflux.workspace import stored
 
 MEASURES = ("bytes", "tokens", "rows")
-# A group is large from this share of one shard on, and is cut into pieces of about this share.
+# A group is large from this share of one shard on.
 LARGE_SHARE = 1 / 64
+# One that no shard holds is cut into pieces of about this share.
+PIECE_SHARE = 1 / 8
 TIERS = 10
 BUNDLES_PER_TIER = 512
 
@@ -51,7 +53,7 @@ def pack_groups(
 
     ``size`` is a row's bytes (default: those of the UTF-8 text); tokens are its
     words. Rows with equal texts share a shard unless their group is larger
-    than ``LARGE_SHARE`` of one. Slots count from 0 without gaps in each shard.
+    than one. Slots count from 0 without gaps in each shard.
     A null text is empty, a null id is a value like any other, repeated rows get
     a slot each. Other columns of ``docs`` are not read.
     """
@@ -69,7 +71,7 @@ def pack_groups(
     shares = F.greatest(*(F.col(m) * shards / max(1, total[m] or 0) for m in MEASURES))
     # At most len(MEASURES) * shards / LARGE_SHARE groups can be this large.
     large = rows.groupBy("group").agg(*sums).where(shares >= LARGE_SHARE).select(
-        "group", F.ceil(shares / LARGE_SHARE).alias("pieces")
+        "group", F.when(shares <= 1, 1).otherwise(F.ceil(shares / PIECE_SHARE)).alias("pieces")
     )
     draw = F.pmod(F.xxhash64("group"), F.lit(2**30))
     tier = F.least(F.floor(-F.log2((draw + 1) / 2**30)), F.lit(TIERS - 1))

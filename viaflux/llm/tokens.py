@@ -90,6 +90,27 @@ def text_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     return by_word
 
 
+@lru_cache(maxsize=1)
+def library_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+    """``text_encoder`` with the tokenizer's own reading of its special tokens.
+
+    A text that spells out an added token, such as an end mark, gets that
+    token's id there, as a plain call of the tokenizer gives it.
+    """
+    encode, width = text_encoder(definition), width_of(definition)
+    marks = [token["content"] for token in json.loads(definition).get("added_tokens") or []]
+    plain = Tokenizer.from_str(definition)
+
+    def run(texts: list[str]) -> list[bytes]:
+        marked = {i for i, text in enumerate(texts) if any(mark in text for mark in marks)}
+        ids = encode(["" if i in marked else text for i, text in enumerate(texts)])
+        for i in marked:
+            ids[i] = np.array(plain.encode(texts[i], add_special_tokens=False).ids, width).tobytes()
+        return ids
+
+    return run
+
+
 def token_counts(docs: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, n_tokens)`` for every row; null and empty texts have no tokens."""
 
