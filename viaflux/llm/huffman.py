@@ -110,27 +110,26 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column
     end = np.array([end_id], width).tobytes()
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(tokenizer)
-        for batch in slices(batches, "text", 2 << 20):
-            ids = encoder([text or "" for text in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([x + end for x in ids], pa.binary())], ["doc_id", "ids"]
-            )
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 8 * np.dtype(width).itemsize if width == "<u2" else 0, np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                seen = np.bincount(np.frombuffer(ids.as_py(), width), minlength=len(total))
-                seen[: len(total)] += total
-                total = seen
+        """The ids of every text, and in a last row how often the task has used each id."""
+        encoder, total = library_encoder(tokenizer), np.zeros(0, np.int64)
+        for batch in slices(batches, "text"):
+            ids = [x + end for x in encoder([text or "" for text in batch.column("text").to_pylist()])]
+            seen = np.bincount(np.frombuffer(b"".join(ids), width), minlength=len(total))
+            seen[: len(total)] += total
+            total = seen
+            none = pa.nulls(len(ids), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), none, none], columns)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "uses"])
+        last = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), *(pa.array([x], pa.list_(pa.int64())) for x in (used, total[used]))]
+        yield pa.RecordBatch.from_arrays(last, columns)
 
+    columns = ["doc_id", "ids", "used", "uses"]
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    texts = stored(rows.mapInArrow(tokenize, "doc_id long, ids binary"), "token-ids")
+    written = stored(rows.mapInArrow(tokenize, "doc_id long, ids binary, used array<long>, uses array<long>"), "token-ids")
+    texts = written.where("ids is not null").select("doc_id", "ids")
     # One row for each id of the vocabulary at most.
-    uses = texts.select("ids").mapInArrow(count, "id long, uses long").groupBy("id").agg(F.sum("uses").alias("uses")).toPandas()
+    found = written.where("used is not null").select(F.inline(F.arrays_zip("used", "uses")))
+    uses = found.groupBy(F.col("used").alias("id")).agg(F.sum("uses").alias("uses")).toPandas()
     counts = np.zeros(int(uses["id"].max()) + 1 if len(uses) else 1, np.int64)
     counts[uses["id"].to_numpy(np.int64)] = uses["uses"]
     lengths = code_lengths(counts)
