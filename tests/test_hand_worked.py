@@ -9,7 +9,7 @@ from viaflux.operators.incidents import traffic_incidents
 from viaflux.operators.rollup import route_minute_rollup
 from viaflux.operators.routes import vehicles_on_road
 from viaflux.operators.transits import source_to_raw
-from viaflux.plans import loading, reports, tables
+from viaflux.plans import loading, reports, stream_jobs, tables
 from viaflux.plans.jobs import fresh_store
 from viaflux.schemas import AGGR, LANE_MESSAGES, MINUTE_ROLLUPS
 from viaflux.sources import lane_messages as lm
@@ -150,6 +150,13 @@ def test_the_bounded_stream_drops_only_what_its_closed_windows_had(spark):
     assert found == {(minute(0), 1), (minute(30), 1), (minute(49), 1), (minute(50), 1)}
 
 
+@pytest.mark.parametrize("name", ["incremental_ingest", "stream_transit_load", "stream_holdback", "stream_minute_rollup", "online_toll_view"])
+def test_an_empty_source_gives_empty_results(spark, plazas, tmp_path, name):
+    spark.createDataFrame([], LANE_MESSAGES).write.parquet(str(tmp_path / "lane_messages.parquet"))
+    plazas.write.parquet(str(tmp_path / "toll_plazas.parquet"))
+    assert getattr(stream_jobs, name)(spark, str(tmp_path)).isEmpty()
+
+
 def test_jdbc_slices_cover_every_index_once_and_keep_the_filter():
     where = lm.day_where("2026-03-23", cursor=7)
     assert where == "d_data_c = DATE '2026-03-23' AND indice > 7 AND n_estacion_c = 6 AND n_via_c < 20 AND n_avance_x = 0"

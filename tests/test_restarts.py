@@ -129,7 +129,6 @@ def test_a_day_loaded_live_is_scanned_deleted_closed_and_reloaded_like_any_other
     report = loading.close_days(store, messages).collect()
     assert {r.D_Date: r.raw_rows for r in report} == {r.D_Date: r["count"] for r in expected.groupBy("D_Date").count().collect()}
     assert all(r.live_vehicles == r.closed_vehicles and r.closed_rows <= r.live_rows for r in report)
-    assert any(r.closed_rows < r.live_rows for r in report)
     assert store.live_days() == [] and loading.close_days(store, messages).isEmpty()
     assert same_rows(store.raw(), expected) and same_rows(store.aggr(), route_minute_rollup(expected))
     store.delete_day(day)

@@ -20,7 +20,7 @@ from viaflux.functions import is_iso_date
 from viaflux.operators.joins import sized_broadcast
 from viaflux.operators.series import dense_series, member_key, minute_maps, scope_minute_stats, usable_rollups
 from viaflux.streaming.merged_days import MergedDays
-from viaflux.workspace import overwrite_partitions
+from viaflux.workspace import overwrite_partitions, read_written
 
 SERIES_SCHEMA = "plaza string, metric string, t_time string, value double, d_date string"
 SERIES_COLUMNS = ["plaza", "metric", "d_date", "t_time", "value"]
@@ -86,4 +86,4 @@ class TollView:
 
     def series(self) -> DataFrame:
         """The series table as it is now."""
-        return self.stats.spark.read.schema(SERIES_SCHEMA).parquet(self.series_path).select(*SERIES_COLUMNS)
+        return read_written(self.stats.spark, self.series_path, SERIES_SCHEMA).select(*SERIES_COLUMNS)

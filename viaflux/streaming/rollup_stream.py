@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from viaflux.operators.rollup import compact_aggr, fastest_positive, route_minute_rollup, vehicle_count
 from viaflux.operators.transits import source_raw
 from viaflux.streaming.merged_days import MergedDays
+from viaflux.workspace import read_written
 
 ROLLUP_SCHEMA = "Source long, Destination long, Date string, Time string, AHT long, Travel_Time long"
 CHANGELOG_SCHEMA = (
@@ -137,7 +138,7 @@ def run_available(rolled: DataFrame, changelog: str, checkpoint: str) -> None:
 
 def latest_windows(spark: SparkSession, changelog: str) -> DataFrame:
     """The current rollup: the latest version of every (window, route) in the changelog."""
-    log = spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog)
+    log = read_written(spark, changelog, CHANGELOG_SCHEMA)
     latest = log.groupBy("window_start", "Source", "Destination").agg(
         F.max_by(F.struct("window_end", "AHT", "Travel_Time"), "batch_id").alias("v")
     )

@@ -34,7 +34,7 @@ from viaflux.schemas import AGGR_COLUMNS, RAW_COLUMNS
 from viaflux.sources.store import AGGR_TABLE, RAW_TABLE, TransitStore
 from viaflux.streaming import holdback as hb
 from viaflux.streaming.ingest import Ingest, stream_landing
-from viaflux.workspace import make_folder, names_in, path_exists, remove_made_folder
+from viaflux.workspace import make_folder, names_in, path_exists, read_written, remove_made_folder
 
 RELEASED_COLUMNS = (
     "Source long, Destination long, Date string, Time string, AHT long, Travel_Time long, poll_start timestamp_ntz"
@@ -180,8 +180,7 @@ class TransitStream:
 
     def releases(self) -> DataFrame:
         """Every published row: the aggr columns and ``poll_start``, the poll that released it (NULL for a flush)."""
-        rows = self.spark.read.schema(RELEASED_COLUMNS).parquet(f"{self.root}/releases")
-        return rows.select(*AGGR_COLUMNS, "poll_start")
+        return read_written(self.spark, f"{self.root}/releases", RELEASED_COLUMNS).select(*AGGR_COLUMNS, "poll_start")
 
 
 def load_live(ingest: Ingest, stream: TransitStream, read_source: Callable[[], DataFrame], **clock) -> None:

@@ -98,3 +98,8 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names of the files and folders directly in a folder; none if it doesn't exist."""
     files, folder = _located(spark, path)
     return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was ever written there."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
