@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from viaflux.llm import arc, decontam, huffman, linejoin, linequality, packing, sharding, simhash, toxicity, urlrules
 from viaflux.llm.numbering import number_rows
-from viaflux.llm.texts import plain_words, string_hashes, word_hashes
+from viaflux.llm.texts import PUNCTUATION, plain_words, string_hashes, word_hashes
 from viaflux.llm.tokens import text_encoder
 from viaflux.llm.urlrules import UrlRule
 from viaflux.workspace import fresh_folder
@@ -297,25 +297,52 @@ def test_kept_documents_lose_exactly_the_lines_that_fail(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, left, "a"), (2, "\n".join(good), "b")]
 
 
+def without_repeats(texts: dict) -> dict:
+    """Each text, in the order given, without lines whose set of words is like an earlier one's."""
+    seen, kept = [], {}
+    for key, text in texts.items():
+        left = []
+        for line in text.split("\n"):
+            words = {w for w in (x.strip(PUNCTUATION).lower() for x in line.split()) if w}
+            words = words or ({line} if line.strip() else set())
+            if not words or all(5 * len(words & s) < 4 * len(words | s) for s in seen):
+                left.append(line)
+            seen.append(words)
+        kept[key] = "\n".join(left)
+    return kept
+
+
 def test_line_dedup_equals_brute_force(spark):
     rng = random.Random(3)
     lines = [sentence(rng, rng.randint(3, 60)) for _ in range(80)]
     edited = [line.replace(" ", " new ", 1) for line in lines] + lines[:20]
     short = [sentence(rng, rng.randint(1, 4)) for _ in range(15)]
     edited += [*short, *short, *(f" ({line.upper()}\t" for line in short), "---", "---", "- -", "}", "", " "]
-    rows = [(i, "\n".join(rng.sample(lines + edited, 9))) for i in range(60)] + [(90, None), (91, ""), (None, lines[0])]
+    texts = {i: "\n".join(rng.sample(lines + edited, 9)) for i in range(60)}
+    rows = [*texts.items(), (90, None), (91, ""), (None, lines[0])]
     got = linejoin.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), "gone").collect()
-    seen, want = [], {}
-    for key, text in rows[:60]:
-        kept = []
-        for line in text.split("\n"):
-            words = [w.strip(".(").lower() for w in line.split()]
-            tokens = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)) if words}
-            if not tokens or all(len(tokens & s) < 0.8 * len(tokens | s) - 1e-9 for s in seen):
-                kept.append(line)
-            seen += [tokens] * bool(tokens)
-        want[key] = "\n".join(kept)
-    assert {r.doc_id: r.text for r in got} == want | {90: None, 91: "", None: lines[0]}
+    assert {r.doc_id: r.text for r in got} == without_repeats(texts) | {90: None, 91: "", None: lines[0]}
+    assert all(r.gone == texts[r.doc_id].count("\n") - r.text.count("\n") for r in got if r.text and r.doc_id in texts)
+
+
+def test_lines_with_any_one_word_changed_are_found(spark):
+    rows = {}
+    for n in (4, 8, 9, 10, 14, 30, 48):
+        words = [f"w{n}x{i}" for i in range(n)]
+        changes = [[*words[:i], *new, *words[i + drop :]] for i in range(n) for new, drop in ((["x"], 1), ([], 1), (["y"], 0))]
+        rows |= {len(rows) + i: " ".join(line) for i, line in enumerate([words, *changes])}
+    got = linejoin.drop_repeated_lines(spark.createDataFrame(rows.items(), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == without_repeats(rows)
+    assert sum(bool(r.text) for r in got if r.doc_id > 37) == 5
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rows = [(1, "the first line of one text\nmore", "a"), (1, "quite another line here\nMore!", "b"), (1, "quite another line here\nMore!", "b")]
+    got = linejoin.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, line string")).collect()
+    texts = sorted(r.text for r in got)
+    assert texts[0] == texts[1] and "\n".join(texts[1:]).lower().count("more") == 1 and len(got) == 3
+    assert all(text.split("\n")[0] in ("the first line of one text", "quite another line here") for text in texts)
+    assert linejoin.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_toxicity_on_held_out_documents(spark):
