@@ -298,12 +298,13 @@ def test_kept_documents_lose_exactly_the_lines_that_fail(spark):
 
 
 def without_repeats(texts: dict) -> dict:
-    """Each text, in the order given, without lines whose set of words is like an earlier one's."""
+    """Each text, in the order given, without lines whose set of words, or of word pairs in long lines, is like an earlier one's."""
     seen, kept = [], {}
     for key, text in texts.items():
         left = []
         for line in text.split("\n"):
-            words = {w for w in (x.strip(PUNCTUATION).lower() for x in line.split()) if w}
+            plain = [w for w in (x.strip(PUNCTUATION).lower() for x in line.split()) if w]
+            words = set(plain if len(plain) <= linejoin.SHORT_WORDS else zip(plain, plain[1:]))
             words = words or ({line} if line.strip() else set())
             if not words or all(5 * len(words & s) < 4 * len(words | s) for s in seen):
                 left.append(line)

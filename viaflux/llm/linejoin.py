@@ -1,18 +1,21 @@
 """Repeated lines across documents, found by an exact set-similarity join.
 
-A line's tokens are its distinct words. Two lines are alike if they share at
-least ``SHARED_PER_OTHER`` words for each word that only one of them has, which
-is a Jaccard similarity of 0.8.
-
-In the order of their rarity, words that only one of two such lines has can part
-only so many neighbours among the words they share. So both lines have some two
-words in a row among their first few (prefix filter), and only lines that meet
-at such a pair are compared, if their lengths and its positions still allow the
-similarity. Pairs of rare words are far rarer than single words, which keeps the
-number of comparisons low. Every line is first compared with the earliest line
-at each of its pairs, and only a line that fails there goes on to later ones: a
-large group of near copies costs about one comparison a line, not one for each
-two lines.
+The tokens of a line of up to ``SHORT_WORDS`` words are its words, those of a
+longer one its two-word shingles, as long lines share many words by chance. Lines
+of the same kind are alike if they share at least ``SHARED_PER_OTHER`` tokens for
+each that only one of them has, which is a Jaccard similarity of 0.8. One changed
+word is thus found in any line of nine or more words.
+
+Two lines that are alike share one of their first few tokens in the order of
+their rarity (prefix filter), so only lines that meet at such a token are
+compared, if their lengths and its positions still allow the similarity. Single
+words are too common to meet at. Words that only one of two lines has can part
+only so many neighbours among the words they share, so short lines meet at two
+words in a row, within a longer prefix.
+
+Every line is first compared with the earliest line at each of its keys, and only
+a line that fails there goes on to later ones: a large group of near copies costs
+about one comparison a line, not one for each two lines.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,41 +33,47 @@ from viaflux.operators.joins import sized_broadcast
 from viaflux.workspace import stored
 
 SHARED_PER_OTHER = 4
+SHORT_WORDS = 24
 RARITY_BITS = 16
 LOW = np.uint64(0xFFFFFFFF)
 PLACE = ["doc_id", "text_hash", "line_no"]
 
 
-def line_words(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """For each line a key, which lines with the same set of words share, and its number of words; then all words.
+def line_tokens(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """For each line a key, which lines with the same tokens share, whether it is long, and its number of tokens; then all tokens.
 
-    Words are 32-bit hashes without case and punctuation around them. A line of
-    punctuation alone has a key of its text and no words, a blank line a null key.
+    Tokens are 32-bit hashes of words without case and punctuation around them.
+    A line of punctuation alone has a key of its text and no tokens, a blank line a null key.
     """
     words, starts = word_hashes(lines, plain_words)
     owner = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(starts))
     # Words of nothing but punctuation are empty by now, with a hash of 0.
     owner, words = owner[words != 0], words[words != 0]
-    distinct = np.unique(owner << np.uint64(32) | words & LOW)
+    long = np.bincount(owner.astype(np.int64), minlength=len(lines)) > SHORT_WORDS
+    in_long = long[owner.astype(np.int64)]
+    whole = ~in_long | (owner == np.append(owner[1:], LOW))
+    tokens = np.where(in_long, mix(words * np.uint64(3) + np.append(words[1:], LOW)), words)
+    owner, tokens = owner[whole], tokens[whole]
+    distinct = np.unique(owner << np.uint64(32) | tokens & LOW)
     sizes = np.bincount((distinct >> np.uint64(32)).astype(np.int64), minlength=len(lines))
     filled = np.flatnonzero(sizes)
     keys = np.zeros(len(lines), np.uint64)
     if len(filled):
         sums = np.add.reduceat(mix(distinct & LOW), (np.cumsum(sizes) - sizes)[filled])
         # The largest full hash keeps lines of a word or two apart that share 32 bits.
-        keys[filled] = mix(sums ^ np.maximum.reduceat(words, np.searchsorted(owner, filled.astype(np.uint64))))
+        keys[filled] = mix(sums ^ np.maximum.reduceat(tokens, np.searchsorted(owner, filled.astype(np.uint64))))
     empty = np.flatnonzero(sizes == 0)
     bare = pc.ascii_trim_whitespace(lines.take(pa.array(empty))).to_pylist()
     keys[empty] = [xxh64_intdigest(text, 42) if text else 0 for text in bare]
     blank = np.zeros(len(lines), bool)
     blank[empty] = [not text for text in bare]
-    return pa.array(keys.view(np.int64), mask=blank), sizes, (distinct & LOW).astype(np.uint32).view(np.int32)
+    return pa.array(keys.view(np.int64), mask=blank), long, sizes, (distinct & LOW).astype(np.uint32).view(np.int32)
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, line_no, line, words)``: every line with its key, null if blank.
+    """``(doc_id, text_hash, line_no, line, long, tokens)``: every line with its key, null if blank.
 
-    ``words`` is empty where the same line came shortly before. Documents
+    ``tokens`` is empty where the same line came shortly before. Documents
     without a doc_id have no lines here; a null text is one blank line.
     """
 
@@ -74,7 +83,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
             counts = pc.list_value_length(split).to_numpy()
             coded = split.flatten().dictionary_encode()
             index = coded.indices.to_numpy()
-            keys, sizes, words = line_words(coded.dictionary)
+            keys, long, sizes, tokens = line_tokens(coded.dictionary)
             new = np.diff(np.maximum.accumulate(index), prepend=-1) > 0
             ends = np.concatenate([[0], np.cumsum(np.where(new, sizes[index], 0))])
             row = pa.array(np.repeat(np.arange(batch.num_rows), counts))
@@ -84,71 +93,75 @@ def lines_of(docs: DataFrame) -> DataFrame:
                 batch.column("text_hash").take(row),
                 pa.array(number, pa.int32()),
                 keys.take(coded.indices),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words)),
+                pa.array(long[index]),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, [*PLACE, "line", "words"])
+            yield pa.RecordBatch.from_arrays(columns, [*PLACE, "line", "long", "tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    schema = "doc_id long, text_hash long, line_no int, line long, words array<int>"
+    schema = "doc_id long, text_hash long, line_no int, line long, long boolean, tokens array<int>"
     return rows.where("doc_id is not null").mapInArrow(run, schema)
 
 
-def word_uses(lines: DataFrame) -> np.ndarray:
-    """How many lines hold a word, summed over those that share the last ``RARITY_BITS`` of their hash.
+def token_uses(lines: DataFrame) -> np.ndarray:
+    """How many lines hold a token, summed over those that share the last ``RARITY_BITS`` of their hash.
 
-    Any order of words keeps the join exact; this one only has to put very
-    common words last, which a table of fixed size does.
+    Any order of tokens keeps the join exact; this one only has to put very
+    common tokens last, which a table of fixed size does.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
-            words = batch.column("words").flatten().to_numpy()
-            total += np.bincount(words & ((1 << RARITY_BITS) - 1), minlength=len(total))
+            tokens = batch.column("tokens").flatten().to_numpy()
+            total += np.bincount(tokens & ((1 << RARITY_BITS) - 1), minlength=len(total))
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["word", "uses"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "uses"])
 
-    found = lines.select("words").mapInArrow(run, "word long, uses long").groupBy("word").agg(F.sum("uses")).toPandas()
+    found = lines.select("tokens").mapInArrow(run, "token long, uses long").groupBy("token").agg(F.sum("uses")).toPandas()
     uses = np.zeros(1 << RARITY_BITS, np.int64)
     uses[found.iloc[:, 0].to_numpy(np.int64)] = found.iloc[:, 1]
     return uses
 
 
-def prefix_places(sizes: np.ndarray) -> np.ndarray:
-    """The last place, from 0, at which a line of so many words must meet one that is alike.
+def prefix_places(sizes: np.ndarray, long: np.ndarray) -> np.ndarray:
+    """The last place, from 0, at which a line of so many tokens must meet one that is alike.
 
-    With ``own`` words that the other line lacks, the lines differ in at most
-    ``(size - own) / SHARED_PER_OTHER`` words. Each parts at most one pair of
-    neighbours among the shared words, and the line's own ones push the rest back.
+    ``own`` of its tokens at most are missing from the other line, and a long line
+    must meet at a token behind them at the latest. With that many of its own, the
+    lines differ in at most ``(size - own) / SHARED_PER_OTHER`` tokens. Each of these
+    parts at most one pair of neighbours among the shared tokens, and a short line
+    must meet at the pair after those.
     """
     own = sizes // (SHARED_PER_OTHER + 1)
     others = (sizes - own) // SHARED_PER_OTHER
-    return np.where(others > 0, own + others + 1, 0)
+    return np.where(long, own, np.where(others > 0, own + others + 1, 0))
 
 
 def prefixes(lines: DataFrame, uses: np.ndarray) -> DataFrame:
-    """``(pair, line, size, place)``: the first neighbours of each line's words in the order of rarity."""
+    """``(key, line, size, place)``: where each line can meet others, in the order of its tokens' rarity."""
     rarity = (8 * np.log2(uses + 1)).clip(max=255).astype(np.uint64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.list_value_length(batch.column("words")).to_numpy()
-            words = batch.column("words").flatten().to_numpy().view(np.uint32).astype(np.uint64)
+            sizes = pc.list_value_length(batch.column("tokens")).to_numpy()
+            tokens = batch.column("tokens").flatten().to_numpy().view(np.uint32).astype(np.uint64)
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            rare = rarity[words & np.uint64((1 << RARITY_BITS) - 1)]
-            ordered = np.sort(owner.astype(np.uint64) << np.uint64(40) | rare << np.uint64(32) | words) & LOW
+            rare = rarity[tokens & np.uint64((1 << RARITY_BITS) - 1)]
+            ordered = np.sort(owner.astype(np.uint64) << np.uint64(40) | rare << np.uint64(32) | tokens) & LOW
             place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
-            at = np.flatnonzero((place > 0) & (place <= prefix_places(sizes)[owner]))
-            pairs = (ordered[at - 1] << np.uint64(32) | ordered[at]).view(np.int64)
-            found = [pa.array(pairs), batch.column("line").take(pa.array(owner[at]))]
+            long = batch.column("long").to_numpy(zero_copy_only=False)
+            at = np.flatnonzero((place >= ~long[owner]) & (place <= prefix_places(sizes, long)[owner]))
+            before = np.where(long[owner[at]], np.uint64(0), ordered[at - 1])
+            found = [pa.array((before << np.uint64(32) | ordered[at]).view(np.int64)), batch.column("line").take(pa.array(owner[at]))]
             found += [pa.array(sizes[owner[at]], pa.int32()), pa.array(place[at], pa.int32())]
-            yield pa.RecordBatch.from_arrays(found, ["pair", "line", "size", "place"])
+            yield pa.RecordBatch.from_arrays(found, ["key", "line", "size", "place"])
 
-    return lines.select("line", "words").mapInArrow(run, "pair long, line long, size int, place int")
+    return lines.select("line", "long", "tokens").mapInArrow(run, "key long, line long, size int, place int")
 
 
-def words_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(line, words)`` for the lines whose key is in ``wanted``, and perhaps a few others."""
+def tokens_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(line, tokens)`` for the lines whose key is in ``wanted``, and perhaps a few others."""
     allowed = hash_filter(wanted)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +169,7 @@ def words_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
             keys = pc.fill_null(batch.column("line"), 0).to_numpy().view(np.uint64)
             yield batch.take(pa.array(may_hold(allowed, keys)))
 
-    return lines.select("line", "words").where(F.size("words") > 0).mapInArrow(run, "line long, words array<int>").dropDuplicates(["line"])
+    return lines.select("line", "tokens").where(F.size("tokens") > 0).mapInArrow(run, "line long, tokens array<int>").dropDuplicates(["line"])
 
 
 def similar_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -164,40 +177,40 @@ def similar_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
 
     ``firsts`` has the first place of every line key.
     """
-    by_pair = Window.partitionBy("pair")
+    by_key = Window.partitionBy("key")
     meeting = (
-        prefixes(lines, word_uses(lines))
-        .withColumn("low", F.min("line").over(by_pair))
-        .withColumn("high", F.max("line").over(by_pair))
+        prefixes(lines, token_uses(lines))
+        .withColumn("low", F.min("line").over(by_key))
+        .withColumn("high", F.max("line").over(by_key))
         .where("low <> high")
-        .select("pair", "line", "size", "place")
+        .select("key", "line", "size", "place")
         .distinct()
         .join(firsts, "line")
-        .withColumn("rank", F.row_number().over(by_pair.orderBy(*PLACE)) - 1)
+        .withColumn("rank", F.row_number().over(by_key.orderBy(*PLACE)) - 1)
         .drop(*PLACE)
     )
     meeting = stored(meeting, "meeting-lines")
-    words = stored(words_of(lines, meeting.select("line").distinct()), "line-words")
+    tokens = stored(tokens_of(lines, meeting.select("line").distinct()), "line-tokens")
     needed = lambda a, b: SHARED_PER_OTHER * (a + b) / (2 * SHARED_PER_OTHER + 1) - 1e-9
     found, open_lines, low, high = None, meeting.where("rank > 0"), 0, 1
     while True:
         earlier = meeting.where((F.col("rank") >= low) & (F.col("rank") < high)).select(
-            "pair", *(F.col(c).alias(f"earlier_{c}") for c in ("line", "size", "place", "rank"))
+            "key", *(F.col(c).alias(f"earlier_{c}") for c in ("line", "size", "place", "rank"))
         )
-        # Words before the pair and from it on can be shared only as far as both lines have them.
+        # Tokens before the shared one and from it on can be shared only as far as both lines have them.
         most = F.least("place", "earlier_place") + F.least(
             F.col("size") - F.col("place"), F.col("earlier_size") - F.col("earlier_place")
         )
         pairs = (
-            open_lines.join(earlier, "pair")
+            open_lines.join(earlier, "key")
             .where((F.col("earlier_rank") < F.col("rank")) & (most >= needed(F.col("size"), F.col("earlier_size"))))
             .select("line", "earlier_line")
             .distinct()
         )
-        # Few pairs are sent to the words; otherwise both sides are shuffled.
+        # Few pairs are sent to the tokens; otherwise both sides are shuffled.
         pairs = sized_broadcast(stored(pairs, "line-pairs"))
-        left = words.join(pairs, "line").withColumnRenamed("words", "a")
-        right = words.withColumnsRenamed({"line": "earlier_line", "words": "b"}).join(pairs, "earlier_line")
+        left = tokens.join(pairs, "line").withColumnRenamed("tokens", "a")
+        right = tokens.withColumnsRenamed({"line": "earlier_line", "tokens": "b"}).join(pairs, "earlier_line")
         alike = (
             left.join(right, ["line", "earlier_line"])
             .where(F.size(F.array_intersect("a", "b")) >= needed(F.size("a"), F.size("b")))
