@@ -8,7 +8,9 @@ word is thus found in any line of nine or more words.
 
 Two lines that are alike share one of their first few tokens in the order of
 their rarity (prefix filter), so only lines that meet at such a token are
-compared, if their lengths and its positions still allow the similarity. Single
+compared, if their lengths, its positions and the lines' sketches still allow the
+similarity: a sketch has 128 bits, of which a single token flips one, so that two
+lines differ in at least as many tokens as their sketches do in bits. Single
 words are too common to meet at. Words that only one of two lines has can part
 only so many neighbours among the words they share, so short lines meet at two
 words in a row, within a longer prefix.
@@ -37,10 +39,11 @@ SHORT_WORDS = 24
 RARITY_BITS = 16
 LOW = np.uint64(0xFFFFFFFF)
 PLACE = ["doc_id", "text_hash", "line_no"]
+SKETCHES = ["sketch_a", "sketch_b"]
 
 
-def line_tokens(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """For each line a key, which lines with the same tokens share, whether it is long, and its number of tokens; then all tokens.
+def line_tokens(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """For each line a key, which lines with the same tokens share, whether it is long, its number of tokens and its sketch; then all tokens.
 
     Tokens are 32-bit hashes of words without case and punctuation around them.
     A line of punctuation alone has a key of its text and no tokens, a blank line a null key.
@@ -58,8 +61,14 @@ def line_tokens(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
     sizes = np.bincount((distinct >> np.uint64(32)).astype(np.int64), minlength=len(lines))
     filled = np.flatnonzero(sizes)
     keys = np.zeros(len(lines), np.uint64)
+    sketches = [np.zeros(len(lines), np.uint64) for _ in SKETCHES]
     if len(filled):
-        sums = np.add.reduceat(mix(distinct & LOW), (np.cumsum(sizes) - sizes)[filled])
+        begins = (np.cumsum(sizes) - sizes)[filled]
+        spread = mix(distinct & LOW)
+        sums = np.add.reduceat(spread, begins)
+        for half, sketch in enumerate(sketches):
+            flips = np.where(spread >> np.uint64(63) == half, np.uint64(1) << (spread & np.uint64(63)), np.uint64(0))
+            sketch[filled] = np.bitwise_xor.reduceat(flips, begins)
         # The largest full hash keeps lines of a word or two apart that share 32 bits.
         keys[filled] = mix(sums ^ np.maximum.reduceat(tokens, np.searchsorted(owner, filled.astype(np.uint64))))
     empty = np.flatnonzero(sizes == 0)
@@ -67,11 +76,11 @@ def line_tokens(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.n
     keys[empty] = [xxh64_intdigest(text, 42) if text else 0 for text in bare]
     blank = np.zeros(len(lines), bool)
     blank[empty] = [not text for text in bare]
-    return pa.array(keys.view(np.int64), mask=blank), long, sizes, (distinct & LOW).astype(np.uint32).view(np.int32)
+    return pa.array(keys.view(np.int64), mask=blank), long, sizes, sketches, (distinct & LOW).astype(np.uint32).view(np.int32)
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, line_no, line, long, tokens)``: every line with its key, null if blank.
+    """Every line with its place, its key ``line``, null if blank, and what ``line_tokens`` finds in it.
 
     ``tokens`` is empty where the same line came shortly before. Documents
     without a doc_id have no lines here; a null text is one blank line.
@@ -83,7 +92,7 @@ def lines_of(docs: DataFrame) -> DataFrame:
             counts = pc.list_value_length(split).to_numpy()
             coded = split.flatten().dictionary_encode()
             index = coded.indices.to_numpy()
-            keys, long, sizes, tokens = line_tokens(coded.dictionary)
+            keys, long, sizes, sketches, tokens = line_tokens(coded.dictionary)
             new = np.diff(np.maximum.accumulate(index), prepend=-1) > 0
             ends = np.concatenate([[0], np.cumsum(np.where(new, sizes[index], 0))])
             row = pa.array(np.repeat(np.arange(batch.num_rows), counts))
@@ -94,12 +103,14 @@ def lines_of(docs: DataFrame) -> DataFrame:
                 pa.array(number, pa.int32()),
                 keys.take(coded.indices),
                 pa.array(long[index]),
+                pa.array(sizes[index], pa.int32()),
+                *(pa.array(sketch[index].view(np.int64)) for sketch in sketches),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, [*PLACE, "line", "long", "tokens"])
+            yield pa.RecordBatch.from_arrays(columns, [*PLACE, "line", "long", "size", *SKETCHES, "tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    schema = "doc_id long, text_hash long, line_no int, line long, long boolean, tokens array<int>"
+    schema = "doc_id long, text_hash long, line_no int, line long, long boolean, size int, sketch_a long, sketch_b long, tokens array<int>"
     return rows.where("doc_id is not null").mapInArrow(run, schema)
 
 
@@ -139,7 +150,7 @@ def prefix_places(sizes: np.ndarray, long: np.ndarray) -> np.ndarray:
 
 
 def prefixes(lines: DataFrame, uses: np.ndarray) -> DataFrame:
-    """``(key, line, size, place)``: where each line can meet others, in the order of its tokens' rarity."""
+    """``(key, line, place)``: where each line can meet others, in the order of its tokens' rarity."""
     rarity = (8 * np.log2(uses + 1)).clip(max=255).astype(np.uint64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,10 +165,9 @@ def prefixes(lines: DataFrame, uses: np.ndarray) -> DataFrame:
             at = np.flatnonzero((place >= ~long[owner]) & (place <= prefix_places(sizes, long)[owner]))
             before = np.where(long[owner[at]], np.uint64(0), ordered[at - 1])
             found = [pa.array((before << np.uint64(32) | ordered[at]).view(np.int64)), batch.column("line").take(pa.array(owner[at]))]
-            found += [pa.array(sizes[owner[at]], pa.int32()), pa.array(place[at], pa.int32())]
-            yield pa.RecordBatch.from_arrays(found, ["key", "line", "size", "place"])
+            yield pa.RecordBatch.from_arrays([*found, pa.array(place[at], pa.int32())], ["key", "line", "place"])
 
-    return lines.select("line", "long", "tokens").mapInArrow(run, "key long, line long, size int, place int")
+    return lines.select("line", "long", "tokens").mapInArrow(run, "key long, line long, place int")
 
 
 def tokens_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -175,7 +185,7 @@ def tokens_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """``(line, earlier)`` for every line that is like a different one which first occurs before it.
 
-    ``firsts`` has the first place of every line key.
+    ``firsts`` has the first place of every line key, its size and its sketch.
     """
     by_key = Window.partitionBy("key")
     meeting = (
@@ -183,7 +193,7 @@ def similar_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
         .withColumn("low", F.min("line").over(by_key))
         .withColumn("high", F.max("line").over(by_key))
         .where("low <> high")
-        .select("key", "line", "size", "place")
+        .select("key", "line", "place")
         .distinct()
         .join(firsts, "line")
         .withColumn("rank", F.row_number().over(by_key.orderBy(*PLACE)) - 1)
@@ -191,19 +201,21 @@ def similar_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     )
     meeting = stored(meeting, "meeting-lines")
     tokens = stored(tokens_of(lines, meeting.select("line").distinct()), "line-tokens")
-    needed = lambda a, b: SHARED_PER_OTHER * (a + b) / (2 * SHARED_PER_OTHER + 1) - 1e-9
+    needed = lambda sizes: SHARED_PER_OTHER * sizes / (2 * SHARED_PER_OTHER + 1) - 1e-9
     found, open_lines, low, high = None, meeting.where("rank > 0"), 0, 1
     while True:
         earlier = meeting.where((F.col("rank") >= low) & (F.col("rank") < high)).select(
-            "key", *(F.col(c).alias(f"earlier_{c}") for c in ("line", "size", "place", "rank"))
+            "key", *(F.col(c).alias(f"earlier_{c}") for c in ("line", "size", "place", "rank", *SKETCHES))
         )
         # Tokens before the shared one and from it on can be shared only as far as both lines have them.
         most = F.least("place", "earlier_place") + F.least(
             F.col("size") - F.col("place"), F.col("earlier_size") - F.col("earlier_place")
         )
+        sizes = F.col("size") + F.col("earlier_size")
+        flipped = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"earlier_{c}"))) for c in SKETCHES)
         pairs = (
             open_lines.join(earlier, "key")
-            .where((F.col("earlier_rank") < F.col("rank")) & (most >= needed(F.col("size"), F.col("earlier_size"))))
+            .where((F.col("earlier_rank") < F.col("rank")) & (most >= needed(sizes)) & (flipped <= sizes - 2 * needed(sizes)))
             .select("line", "earlier_line")
             .distinct()
         )
@@ -213,7 +225,7 @@ def similar_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
         right = tokens.withColumnsRenamed({"line": "earlier_line", "tokens": "b"}).join(pairs, "earlier_line")
         alike = (
             left.join(right, ["line", "earlier_line"])
-            .where(F.size(F.array_intersect("a", "b")) >= needed(F.size("a"), F.size("b")))
+            .where(F.size(F.array_intersect("a", "b")) >= needed(F.size("a") + F.size("b")))
             .groupBy("line")
             .agg(F.min("earlier_line").alias("earlier"))
         )
@@ -233,7 +245,10 @@ def kept_lines(docs: DataFrame) -> DataFrame:
     """
     lines = stored(lines_of(docs), "lines")
     firsts = stored(
-        lines.where("line is not null").groupBy("line").agg(F.min(F.struct(*PLACE)).alias("first")).select("line", "first.*"),
+        lines.where("line is not null")
+        .groupBy("line")
+        .agg(F.min(F.struct(*PLACE, "size", *SKETCHES)).alias("first"))
+        .select("line", "first.*"),
         "first-lines",
     )
     new = firsts.join(similar_lines(lines, firsts).select("line").distinct(), "line", "left_anti")
