@@ -1,23 +1,16 @@
 """Repeated lines across documents, found by an exact set-similarity join.
 
-The tokens of a line of up to ``SHORT_WORDS`` words are its words, those of a
-longer one its two-word shingles, as long lines share many words by chance. Lines
-of the same kind are alike if they share at least ``SHARED_PER_OTHER`` tokens for
-each that only one of them has, which is a Jaccard similarity of 0.8. One changed
-word is thus found in any line of nine or more words.
-
-Two lines that are alike share one of their first few tokens in the order of
-their rarity (prefix filter), so only lines that meet at such a token are
-compared, if their lengths, its positions and the lines' sketches still allow the
-similarity: a sketch has 128 bits, of which a single token flips one, so that two
-lines differ in at least as many tokens as their sketches do in bits. Single
-words are too common to meet at. Words that only one of two lines has can part
-only so many neighbours among the words they share, so short lines meet at two
-words in a row, within a longer prefix.
-
-Every line is first compared with the earliest line at each of its keys, and only
-a line that fails there goes on to later ones: a large group of near copies costs
-about one comparison a line, not one for each two lines.
+A line's tokens are its five-word shingles. In the order of their rarity, two
+lines with a Jaccard similarity of ``SIMILARITY`` share one of their first few
+tokens (prefix filter), so only lines that meet at such a token are compared,
+and only if their lengths and the token's positions still allow the
+similarity. Every line is first compared with the earliest line at each of its
+tokens, and only a line that fails there goes on to later ones: a large group
+of near copies costs about one comparison a line, not one for each pair.
+
+A line too short for a shingle has all its words as its single token. Such
+lines are alike only if they are equal in words, so they need no join: they
+are grouped by a hash of their words, as longer lines are by one of their text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,97 +18,57 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from viaflux.llm.bitmaps import hash_filter, may_hold
-from viaflux.llm.texts import mix, plain_words, slices, word_hashes
+from viaflux.llm.texts import PUNCTUATION, plain_words, slices, word_hashes
 from viaflux.operators.joins import sized_broadcast
 from viaflux.workspace import stored
 
-SHARED_PER_OTHER = 4
-SHORT_WORDS = 24
+SIMILARITY = 0.8
+SHINGLE_WORDS = 5
 RARITY_BITS = 16
-LOW = np.uint64(0xFFFFFFFF)
+# Matches lines of at least SHINGLE_WORDS words without reading on or going back.
+ENOUGH_WORDS = rf"\A[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{SHINGLE_WORDS - 1}}}[^\x20\x09-\x0D]"
 PLACE = ["doc_id", "text_hash", "line_no"]
-SKETCHES = ["sketch_a", "sketch_b"]
 
 
-def line_tokens(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
-    """For each line a key, which lines with the same tokens share, whether it is long, its number of tokens and its sketch; then all tokens.
+def line_hash(text: Column) -> Column:
+    """A hash that lines share if they repeat each other: of the text, or of a short line's plain words.
 
-    Tokens are 32-bit hashes of words without case and punctuation around them.
-    A line of punctuation alone has a key of its text and no tokens, a blank line a null key.
+    Short lines of nothing but punctuation have no words to compare and go by their text.
     """
-    words, starts = word_hashes(lines, plain_words)
-    owner = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(starts))
-    # Words of nothing but punctuation are empty by now, with a hash of 0.
-    owner, words = owner[words != 0], words[words != 0]
-    long = np.bincount(owner.astype(np.int64), minlength=len(lines)) > SHORT_WORDS
-    in_long = long[owner.astype(np.int64)]
-    whole = ~in_long | (owner == np.append(owner[1:], LOW))
-    tokens = np.where(in_long, mix(words * np.uint64(3) + np.append(words[1:], LOW)), words)
-    owner, tokens = owner[whole], tokens[whole]
-    distinct = np.unique(owner << np.uint64(32) | tokens & LOW)
-    sizes = np.bincount((distinct >> np.uint64(32)).astype(np.int64), minlength=len(lines))
-    filled = np.flatnonzero(sizes)
-    keys = np.zeros(len(lines), np.uint64)
-    sketches = [np.zeros(len(lines), np.uint64) for _ in SKETCHES]
-    if len(filled):
-        begins = (np.cumsum(sizes) - sizes)[filled]
-        spread = mix(distinct & LOW)
-        sums = np.add.reduceat(spread, begins)
-        for half, sketch in enumerate(sketches):
-            flips = np.where(spread >> np.uint64(63) == half, np.uint64(1) << (spread & np.uint64(63)), np.uint64(0))
-            sketch[filled] = np.bitwise_xor.reduceat(flips, begins)
-        # The largest full hash keeps lines of a word or two apart that share 32 bits.
-        keys[filled] = mix(sums ^ np.maximum.reduceat(tokens, np.searchsorted(owner, filled.astype(np.uint64))))
-    empty = np.flatnonzero(sizes == 0)
-    bare = pc.ascii_trim_whitespace(lines.take(pa.array(empty))).to_pylist()
-    keys[empty] = [xxh64_intdigest(text, 42) if text else 0 for text in bare]
-    blank = np.zeros(len(lines), bool)
-    blank[empty] = [not text for text in bare]
-    return pa.array(keys.view(np.int64), mask=blank), long, sizes, sketches, (distinct & LOW).astype(np.uint32).view(np.int32)
-
-
-def lines_of(docs: DataFrame) -> DataFrame:
-    """Every line with its place, its key ``line``, null if blank, and what ``line_tokens`` finds in it.
-
-    ``tokens`` is empty where the same line came shortly before. Documents
-    without a doc_id have no lines here; a null text is one blank line.
+    words = F.transform(F.split(F.btrim(text, F.lit(" \t\n\v\f\r")), r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
+    plain = F.lower(F.array_join(words, " "))
+    short = F.when(F.btrim(plain) == "", text).otherwise(plain)
+    return F.xxhash64(F.when(text.rlike(ENOUGH_WORDS), text).otherwise(short))
+
+
+def line_tokens(texts: pa.Array, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct lines of ``texts``, and all shingles with the line each belongs to.
+
+    With ``allowed`` only lines whose hash is in that filter.
     """
+    lines = pc.unique(pc.drop_null(pc.split_pattern(texts, "\n").flatten()))
+    keys = np.fromiter((xxh64_intdigest(x, 42) for x in lines.cast(pa.binary()).to_pylist()), np.uint64, len(lines))
+    if allowed is not None:
+        chosen = may_hold(allowed, keys)
+        lines, keys = lines.take(pa.array(chosen)), keys[chosen]
+    words, starts = word_hashes(lines, plain_words)
+    owner = np.repeat(np.arange(len(lines)), np.diff(starts))
+    count = max(0, len(words) - SHINGLE_WORDS + 1)
+    mixed = np.zeros(count, np.uint64)
+    for shift in range(SHINGLE_WORDS):
+        mixed = (mixed ^ words[shift : shift + count]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    whole = owner[:count] == owner[SHINGLE_WORDS - 1 :] if count else np.zeros(0, bool)
+    return keys, mixed[whole] >> np.uint64(32), owner[:count][whole]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            split = pc.split_pattern(pc.fill_null(batch.column("text"), ""), "\n")
-            counts = pc.list_value_length(split).to_numpy()
-            coded = split.flatten().dictionary_encode()
-            index = coded.indices.to_numpy()
-            keys, long, sizes, sketches, tokens = line_tokens(coded.dictionary)
-            new = np.diff(np.maximum.accumulate(index), prepend=-1) > 0
-            ends = np.concatenate([[0], np.cumsum(np.where(new, sizes[index], 0))])
-            row = pa.array(np.repeat(np.arange(batch.num_rows), counts))
-            number = np.arange(len(index)) - np.repeat(np.cumsum(counts) - counts, counts)
-            columns = [
-                batch.column("doc_id").take(row),
-                batch.column("text_hash").take(row),
-                pa.array(number, pa.int32()),
-                keys.take(coded.indices),
-                pa.array(long[index]),
-                pa.array(sizes[index], pa.int32()),
-                *(pa.array(sketch[index].view(np.int64)) for sketch in sketches),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens)),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, [*PLACE, "line", "long", "size", *SKETCHES, "tokens"])
-
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    schema = "doc_id long, text_hash long, line_no int, line long, long boolean, size int, sketch_a long, sketch_b long, tokens array<int>"
-    return rows.where("doc_id is not null").mapInArrow(run, schema)
-
-
-def token_uses(lines: DataFrame) -> np.ndarray:
-    """How many lines hold a token, summed over those that share the last ``RARITY_BITS`` of their hash.
+
+def token_uses(docs: DataFrame) -> np.ndarray:
+    """How often tokens occur in all of ``docs``, summed over those that share a ``RARITY_BITS`` hash.
 
     Any order of tokens keeps the join exact; this one only has to put very
     common tokens last, which a table of fixed size does.
@@ -123,99 +76,84 @@ def token_uses(lines: DataFrame) -> np.ndarray:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
-        for batch in batches:
-            tokens = batch.column("tokens").flatten().to_numpy()
-            total += np.bincount(tokens & ((1 << RARITY_BITS) - 1), minlength=len(total))
+        for batch in slices(batches, "text"):
+            _, tokens, _ = line_tokens(batch.column("text"))
+            total += np.bincount((tokens & np.uint64((1 << RARITY_BITS) - 1)).astype(np.int64), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "uses"])
 
-    found = lines.select("tokens").mapInArrow(run, "token long, uses long").groupBy("token").agg(F.sum("uses")).toPandas()
+    found = docs.select("text").mapInArrow(run, "token long, uses long").groupBy("token").agg(F.sum("uses")).toPandas()
     uses = np.zeros(1 << RARITY_BITS, np.int64)
     uses[found.iloc[:, 0].to_numpy(np.int64)] = found.iloc[:, 1]
     return uses
 
 
-def prefix_places(sizes: np.ndarray, long: np.ndarray) -> np.ndarray:
-    """The last place, from 0, at which a line of so many tokens must meet one that is alike.
-
-    ``own`` of its tokens at most are missing from the other line, and a long line
-    must meet at a token behind them at the latest. With that many of its own, the
-    lines differ in at most ``(size - own) / SHARED_PER_OTHER`` tokens. Each of these
-    parts at most one pair of neighbours among the shared tokens, and a short line
-    must meet at the pair after those.
-    """
-    own = sizes // (SHARED_PER_OTHER + 1)
-    others = (sizes - own) // SHARED_PER_OTHER
-    return np.where(long, own, np.where(others > 0, own + others + 1, 0))
-
-
-def prefixes(lines: DataFrame, uses: np.ndarray) -> DataFrame:
-    """``(key, line, place)``: where each line can meet others, in the order of its tokens' rarity."""
+def prefixes(docs: DataFrame, uses: np.ndarray) -> DataFrame:
+    """``(token, line, size, place)``: the prefix of each line in the order of rarity."""
     rarity = (8 * np.log2(uses + 1)).clip(max=255).astype(np.uint64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.list_value_length(batch.column("tokens")).to_numpy()
-            tokens = batch.column("tokens").flatten().to_numpy().view(np.uint32).astype(np.uint64)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
+        for batch in slices(batches, "text"):
+            keys, tokens, owner = line_tokens(batch.column("text"))
             rare = rarity[tokens & np.uint64((1 << RARITY_BITS) - 1)]
-            ordered = np.sort(owner.astype(np.uint64) << np.uint64(40) | rare << np.uint64(32) | tokens) & LOW
+            ordered = np.unique(owner.astype(np.uint64) << np.uint64(40) | rare << np.uint64(32) | tokens)
+            owner = (ordered >> np.uint64(40)).astype(np.int64)
+            sizes = np.bincount(owner, minlength=len(keys))
             place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
-            long = batch.column("long").to_numpy(zero_copy_only=False)
-            at = np.flatnonzero((place >= ~long[owner]) & (place <= prefix_places(sizes, long)[owner]))
-            before = np.where(long[owner[at]], np.uint64(0), ordered[at - 1])
-            found = [pa.array((before << np.uint64(32) | ordered[at]).view(np.int64)), batch.column("line").take(pa.array(owner[at]))]
-            yield pa.RecordBatch.from_arrays([*found, pa.array(place[at], pa.int32())], ["key", "line", "place"])
+            size = sizes[owner]
+            first = place < size - np.ceil(SIMILARITY * size - 1e-9) + 1
+            columns = [(ordered & np.uint64((1 << 40) - 1)).view(np.int64), keys[owner].view(np.int64), size, place]
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c[first], k) for c, k in zip(columns, kinds)], names)
 
-    return lines.select("line", "long", "tokens").mapInArrow(run, "key long, line long, place int")
+    names = ["token", "line", "size", "place"]
+    return docs.select("text").mapInArrow(run, "token long, line long, size int, place int")
 
 
-def tokens_of(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(line, tokens)`` for the lines whose key is in ``wanted``, and perhaps a few others."""
-    allowed = hash_filter(wanted)
+def tokens_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(line, tokens)`` for the lines of ``docs`` whose hash is in ``lines``, and perhaps a few others."""
+    allowed = hash_filter(lines)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pc.fill_null(batch.column("line"), 0).to_numpy().view(np.uint64)
-            yield batch.take(pa.array(may_hold(allowed, keys)))
+        for batch in slices(batches, "text"):
+            keys, tokens, owner = line_tokens(batch.column("text"), allowed)
+            ordered = np.unique(owner.astype(np.uint64) << np.uint64(32) | tokens)
+            ends = np.searchsorted(ordered >> np.uint64(32), np.arange(len(keys) + 1))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ordered.astype(np.uint32).view(np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), lists], ["line", "tokens"])
 
-    return lines.select("line", "tokens").where(F.size("tokens") > 0).mapInArrow(run, "line long, tokens array<int>").dropDuplicates(["line"])
+    return docs.select("text").mapInArrow(run, "line long, tokens array<int>").dropDuplicates(["line"])
 
 
-def similar_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``(line, earlier)`` for every line that is like a different one which first occurs before it.
+def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``(line, earlier)`` for every line that resembles a line which first occurs before it.
 
-    ``firsts`` has the first place of every line key, its size and its sketch.
+    ``firsts`` has the first place of every line hash.
     """
-    by_key = Window.partitionBy("key")
+    by_token = Window.partitionBy("token")
     meeting = (
-        prefixes(lines, token_uses(lines))
-        .withColumn("low", F.min("line").over(by_key))
-        .withColumn("high", F.max("line").over(by_key))
+        prefixes(docs, token_uses(docs))
+        .withColumn("low", F.min("line").over(by_token))
+        .withColumn("high", F.max("line").over(by_token))
         .where("low <> high")
-        .select("key", "line", "place")
+        .select("token", "line", "size", "place")
         .distinct()
         .join(firsts, "line")
-        .withColumn("rank", F.row_number().over(by_key.orderBy(*PLACE)) - 1)
-        .drop(*PLACE)
+        .withColumn("rank", F.row_number().over(by_token.orderBy(*PLACE)) - 1)
     )
     meeting = stored(meeting, "meeting-lines")
-    tokens = stored(tokens_of(lines, meeting.select("line").distinct()), "line-tokens")
-    needed = lambda sizes: SHARED_PER_OTHER * sizes / (2 * SHARED_PER_OTHER + 1) - 1e-9
+    tokens = stored(tokens_of_lines(docs, meeting.select("line").distinct()), "line-tokens")
+    common = F.size(F.array_intersect("a", "b"))
     found, open_lines, low, high = None, meeting.where("rank > 0"), 0, 1
     while True:
         earlier = meeting.where((F.col("rank") >= low) & (F.col("rank") < high)).select(
-            "key", *(F.col(c).alias(f"earlier_{c}") for c in ("line", "size", "place", "rank", *SKETCHES))
+            "token", *(F.col(c).alias(f"earlier_{c}") for c in ("line", "size", "place", "rank"))
         )
-        # Tokens before the shared one and from it on can be shared only as far as both lines have them.
-        most = F.least("place", "earlier_place") + F.least(
-            F.col("size") - F.col("place"), F.col("earlier_size") - F.col("earlier_place")
-        )
-        sizes = F.col("size") + F.col("earlier_size")
-        flipped = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"earlier_{c}"))) for c in SKETCHES)
+        needed = F.ceil((F.col("size") + F.col("earlier_size")) * SIMILARITY / (1 + SIMILARITY) - 1e-9)
+        rest = F.least(F.col("size") - F.col("place"), F.col("earlier_size") - F.col("earlier_place"))
         pairs = (
-            open_lines.join(earlier, "key")
-            .where((F.col("earlier_rank") < F.col("rank")) & (most >= needed(sizes)) & (flipped <= sizes - 2 * needed(sizes)))
+            open_lines.join(earlier, "token")
+            .where((F.col("earlier_rank") < F.col("rank")) & (F.least("size", "earlier_size") >= needed) & (rest >= needed))
             .select("line", "earlier_line")
             .distinct()
         )
@@ -225,7 +163,7 @@ def similar_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
         right = tokens.withColumnsRenamed({"line": "earlier_line", "tokens": "b"}).join(pairs, "earlier_line")
         alike = (
             left.join(right, ["line", "earlier_line"])
-            .where(F.size(F.array_intersect("a", "b")) >= needed(F.size("a") + F.size("b")))
+            .where(common >= SIMILARITY * (F.size("a") + F.size("b") - common) - 1e-9)
             .groupBy("line")
             .agg(F.min("earlier_line").alias("earlier"))
         )
@@ -237,23 +175,22 @@ def similar_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
         low, high = high, 4 * high
 
 
-def kept_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_hash, kept)``: the numbers of the lines that stay in each text, from 0 and in order.
+def removed_lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_hash, line_no)`` of every line that repeats or resembles an earlier one.
 
-    Lines are ordered by doc_id, the hash of their text and their number in it.
-    Blank lines stay.
+    Lines are ordered by doc_id, the hash of their text and their number in it,
+    from 0. Lines with fewer than five words resemble each other if they differ
+    only in case and in punctuation around words. Blank lines are never removed.
     """
-    lines = stored(lines_of(docs), "lines")
-    firsts = stored(
-        lines.where("line is not null")
-        .groupBy("line")
-        .agg(F.min(F.struct(*PLACE, "size", *SKETCHES)).alias("first"))
-        .select("line", "first.*"),
-        "first-lines",
-    )
-    new = firsts.join(similar_lines(lines, firsts).select("line").distinct(), "line", "left_anti")
-    blank = lines.where("line is null").select(*PLACE).distinct()
-    return new.select(*PLACE).unionByName(blank).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("line_no")).alias("kept"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    lines = lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    lines = stored(lines.select(*PLACE, line_hash(F.col("text")).alias("line")), "lines")
+    firsts = lines.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("first")).select("line", "first.*")
+    similar = similar_lines(docs, firsts).select("line").distinct().withColumn("similar", F.lit(True))
+    fate = firsts.join(similar, "line", "left").select("line", "similar", F.struct(*PLACE).alias("first"))
+    again = F.struct(*PLACE) != F.col("first")
+    return lines.join(fate, "line").where(again | F.col("similar").isNotNull()).select(*PLACE).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, count: str | None = None) -> DataFrame:
@@ -265,28 +202,12 @@ def drop_repeated_lines(docs: DataFrame, count: str | None = None) -> DataFrame:
     doc_id are documents of their own. A document may be left with an empty
     text; it is not dropped.
     """
-    place = docs.columns.index("text")
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            text, kept = batch.column(place), batch.column(len(docs_columns))
-            split = pc.split_pattern(pc.fill_null(text, ""), "\n")
-            before, after = (pc.list_value_length(x).fill_null(0).to_numpy() for x in (split, kept))
-            starts = np.repeat(np.cumsum(before) - before, after)
-            left = split.flatten().take(pa.array(starts + kept.flatten().to_numpy()))
-            ends = np.concatenate([[0], np.cumsum(after)])
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), left), "\n")
-            judged = pc.and_(batch.column(len(docs_columns) + 1), pc.is_valid(text))
-            columns = batch.columns[: len(docs_columns)]
-            columns[place] = pc.if_else(judged, joined, text)
-            taken = pc.if_else(judged, pa.array(before - after, pa.int64()), 0)
-            yield pa.RecordBatch.from_arrays([*columns, taken], names)
-
-    docs_columns = docs.columns
-    names = [*docs_columns, count or "__taken"]
-    kept = kept_lines(docs).withColumnsRenamed({"doc_id": "__doc", "text_hash": "__hash", "kept": "__kept"})
-    rows = docs.join(kept, (F.col("doc_id").cast("long") == F.col("__doc")) & (F.xxhash64("text") == F.col("__hash")), "left").select(
-        *docs_columns, "__kept", F.col("doc_id").cast("long").isNotNull().alias("__judged")
+    gone = removed_lines(docs).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("__gone"))
+    gone = gone.withColumnsRenamed({"doc_id": "__doc", "text_hash": "__hash"})
+    same = (F.col("doc_id") == F.col("__doc")) & (F.xxhash64("text") == F.col("__hash"))
+    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("__gone", place))
+    rows = docs.join(gone, same, "left").withColumn(
+        "text", F.when(F.col("__gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     )
-    done = rows.mapInArrow(run, docs.select("*", F.lit(0).cast("long").alias(names[-1])).schema)
-    return done if count else done.drop("__taken")
+    taken: list[Column] = [F.coalesce(F.size("__gone"), F.lit(0)).cast("long").alias(count)] if count else []
+    return rows.select(*docs.columns, *taken)
