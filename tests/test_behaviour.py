@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from viaflux import workspace
 from viaflux.operators import quality
 from viaflux.operators.rollup import route_minute_rollup
 from viaflux.operators.transits import source_raw, source_to_raw, with_travel_time
@@ -196,6 +197,18 @@ def test_replacing_days_computes_the_new_rows_once(spark):
     assert sorted(r["Date"] + r["Time"] for r in store.aggr().collect()) == ["2026-03-0208:00", "2026-03-0408:01", "2026-03-0509:00"]
 
 
+def test_replaced_days_are_written_to_the_table_alone(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(workspace, "shared_root", lambda spark: str(tmp_path))
+    store = TransitStore(spark, "written_once", str(tmp_path / "tables")).create()
+    old = spark.createDataFrame([(14, 31, f"2026-03-0{day}", "09:00", 1, 0) for day in (2, 3, 5)], AGGR)
+    store.append_aggr(old)
+    # Rows may come from the days that they replace, and there may be none.
+    store.replace_days("aggr", store.aggr().where("Date = '2026-03-02'").withColumn("AHT", F.lit(7).cast("long")), ["2026-03-02"])
+    store.replace_days("aggr", old.where("Date > '2027'"), ["2026-03-03"])
+    assert sorted((r["Date"], r["AHT"]) for r in store.aggr().collect()) == [("2026-03-02", 7), ("2026-03-05", 1)]
+    assert [path.name for path in tmp_path.iterdir()] == ["tables"]
+
+
 @pytest.mark.parametrize("report", [reports.release_oldest_buckets, reports.hourly_rate_from_source])
 def test_rollups_used_twice_are_read_back_not_computed_again(spark, small_dir, report):
     assert not [file for file in report(spark, small_dir).inputFiles() if "lane_messages" in file]
