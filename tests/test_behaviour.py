@@ -180,8 +180,8 @@ def test_reload_of_a_day_without_source_rows_clears_it(spark, small_dir):
     assert store.aggr().where(F.col("Date") == "2030-01-01").count() == 0
 
 
-def test_replacing_days_computes_the_new_rows_once(spark):
-    store = TransitStore(spark, "replaced_once").create()
+def test_replacing_days_computes_the_new_rows_once(spark, tmp_path):
+    store = TransitStore(spark, "replaced_once", str(tmp_path)).create()
     passed = spark.sparkContext.accumulator(0)
 
     def count(batches):
