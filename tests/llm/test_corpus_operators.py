@@ -318,6 +318,22 @@ def test_line_dedup_equals_brute_force(spark):
     assert {r.doc_id: r.text for r in got} == want | {90: None, 91: "", None: lines[0]}
 
 
+def test_lines_meet_only_where_they_may_be_alike(spark):
+    rng = random.Random(5)
+    long, other = sentence(rng, 40), sentence(rng, 40)
+    near = f"{long} more"
+    # Shares its first shingles with the other line, but is far too short to resemble it.
+    part = " ".join(other.split()[:8])
+    docs = spark.createDataFrame([(line,) for line in (long, near, other, part, f"{near}\n{other}")], "text string")
+    uses = linejoin.token_uses(docs)
+    hashes = {int(h) for h in linejoin.text_hashes(pa.array([long, near])).view(np.int64)}
+    met = linejoin.prefixes(docs, uses).collect()
+    assert {r.line for r in met} == hashes and len({(r.token, r.line) for r in met}) == len(met)
+    # Tokens too common for one part are all kept.
+    every = linejoin.prefixes(docs, uses, tokens_per_part=1).collect()
+    assert set(met) <= set(every) and len(set(every)) == len(every)
+
+
 def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
     rows = [(1, "the first line of one text\nmore", "a"), (1, "quite another line here\nMore!", "b"), (1, "quite another line here\nMore!", "b")]
     got = linejoin.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, line string")).collect()

@@ -16,6 +16,7 @@ are grouped by a hash of their words, as longer lines are by one of their text.
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -28,8 +29,11 @@ from viaflux.operators.joins import sized_broadcast
 from viaflux.workspace import stored
 
 SIMILARITY = 0.8
+# Of the tokens of two similar lines, counted together, each line has at least this share in common with the other.
+SHARE = SIMILARITY / (1 + SIMILARITY)
 SHINGLE_WORDS = 5
 RARITY_BITS = 16
+TOKENS_PER_PART = 2_000_000
 # Matches lines of at least SHINGLE_WORDS words without reading on or going back.
 ENOUGH_WORDS = rf"\A[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{SHINGLE_WORDS - 1}}}[^\x20\x09-\x0D]"
 PLACE = ["doc_id", "text_hash", "line_no"]
@@ -46,16 +50,18 @@ def line_hash(text: Column) -> Column:
     return F.xxhash64(F.when(text.rlike(ENOUGH_WORDS), text).otherwise(short))
 
 
-def line_tokens(texts: pa.Array, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct lines of ``texts``, and all shingles with the line each belongs to.
+def distinct_lines(texts: pa.Array) -> pa.Array:
+    """The distinct lines of ``texts``."""
+    return pc.unique(pc.drop_null(pc.split_pattern(texts, "\n").flatten()))
 
-    With ``allowed`` only lines whose hash is in that filter.
-    """
-    lines = pc.unique(pc.drop_null(pc.split_pattern(texts, "\n").flatten()))
-    keys = np.fromiter((xxh64_intdigest(x, 42) for x in lines.cast(pa.binary()).to_pylist()), np.uint64, len(lines))
-    if allowed is not None:
-        chosen = may_hold(allowed, keys)
-        lines, keys = lines.take(pa.array(chosen)), keys[chosen]
+
+def text_hashes(lines: pa.Array) -> np.ndarray:
+    """What ``line_hash`` gives for lines that have shingles."""
+    return np.fromiter((xxh64_intdigest(x, 42) for x in lines.cast(pa.binary()).to_pylist()), np.uint64, len(lines))
+
+
+def line_tokens(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of ``lines``, and the number of the line that each belongs to."""
     words, starts = word_hashes(lines, plain_words)
     owner = np.repeat(np.arange(len(lines)), np.diff(starts))
     count = max(0, len(words) - SHINGLE_WORDS + 1)
@@ -64,7 +70,7 @@ def line_tokens(texts: pa.Array, allowed: np.ndarray | None = None) -> tuple[np.
         mixed = (mixed ^ words[shift : shift + count]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     whole = owner[:count] == owner[SHINGLE_WORDS - 1 :] if count else np.zeros(0, bool)
-    return keys, mixed[whole] >> np.uint64(32), owner[:count][whole]
+    return mixed[whole] >> np.uint64(32), owner[:count][whole]
 
 
 def token_uses(docs: DataFrame) -> np.ndarray:
@@ -77,7 +83,7 @@ def token_uses(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in slices(batches, "text"):
-            _, tokens, _ = line_tokens(batch.column("text"))
+            tokens, _ = line_tokens(distinct_lines(batch.column("text")))
             total += np.bincount((tokens & np.uint64((1 << RARITY_BITS) - 1)).astype(np.int64), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "uses"])
@@ -88,26 +94,61 @@ def token_uses(docs: DataFrame) -> np.ndarray:
     return uses
 
 
-def prefixes(docs: DataFrame, uses: np.ndarray) -> DataFrame:
-    """``(token, line, size, place)``: the prefix of each line in the order of rarity."""
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; on large arrays much faster than ``np.unique``, which hashes them."""
+    ordered = np.sort(values)
+    return ordered[np.diff(ordered, prepend=~ordered[:1]) != 0]
+
+
+def prefixes(docs: DataFrame, uses: np.ndarray, tokens_per_part: int = TOKENS_PER_PART) -> DataFrame:
+    """``(token, line, size, place)``: each line's prefix in the order of rarity, as far as lines meet there.
+
+    Tokens are dealt into parts of about ``tokens_per_part`` uses. A part drops
+    the tokens of a single line, and those of two lines whose lengths and the
+    token's positions rule out the similarity. Tokens that may have more uses
+    than that are dealt by line instead and all kept, so that no part outgrows its task.
+    """
     rarity = (8 * np.log2(uses + 1)).clip(max=255).astype(np.uint64)
+    common = uses > tokens_per_part
+    parts = int(uses.sum()) // tokens_per_part + 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            keys, tokens, owner = line_tokens(batch.column("text"))
+            lines = distinct_lines(batch.column("text"))
+            keys = text_hashes(lines)
+            tokens, owner = line_tokens(lines)
             rare = rarity[tokens & np.uint64((1 << RARITY_BITS) - 1)]
-            ordered = np.unique(owner.astype(np.uint64) << np.uint64(40) | rare << np.uint64(32) | tokens)
+            ordered = sorted_distinct(owner.astype(np.uint64) << np.uint64(40) | rare << np.uint64(32) | tokens)
             owner = (ordered >> np.uint64(40)).astype(np.int64)
             sizes = np.bincount(owner, minlength=len(keys))
             place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
             size = sizes[owner]
             first = place < size - np.ceil(SIMILARITY * size - 1e-9) + 1
-            columns = [(ordered & np.uint64((1 << 40) - 1)).view(np.int64), keys[owner].view(np.int64), size, place]
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-            yield pa.RecordBatch.from_arrays([pa.array(c[first], k) for c, k in zip(columns, kinds)], names)
+            token, line = ordered[first] & np.uint64((1 << 40) - 1), keys[owner[first]]
+            spread = common[token & np.uint64((1 << RARITY_BITS) - 1)]
+            part = np.where(spread, line % np.uint64(parts) + np.uint64(parts), token % np.uint64(parts)).astype(np.int32)
+            by_part = np.argsort(part, kind="stable")
+            used, starts = np.unique(part[by_part], return_index=True)
+            ends = pa.array([*starts, len(part)], pa.int32())
+            columns = [token.view(np.int64), line.view(np.int64), size[first].astype(np.int32), place[first].astype(np.int32)]
+            lists = [pa.ListArray.from_arrays(ends, pa.array(c[by_part])) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(used), *lists], ["part", *names])
+
+    def shared(part: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        found = pd.DataFrame({name: pc.list_flatten(rows[name]).to_numpy() for name in names})
+        if part[0].as_py() >= parts:
+            return pa.Table.from_pandas(found.drop_duplicates(["token", "line"]), preserve_index=False)
+        found = found[found.duplicated("token", keep=False)].drop_duplicates(["token", "line"]).sort_values("token")
+        starts = np.flatnonzero(~found.duplicated("token"))
+        lines = np.diff(starts, append=len(found))
+        size, rest = found["size"].to_numpy(), (found["size"] - found["place"]).to_numpy()
+        useful, one = lines > 1, starts[lines == 2]
+        useful[lines == 2] = np.minimum(rest[one], rest[one + 1]) >= np.ceil((size[one] + size[one + 1]) * SHARE - 1e-9)
+        return pa.Table.from_pandas(found[np.repeat(useful, lines)], preserve_index=False)
 
     names = ["token", "line", "size", "place"]
-    return docs.select("text").mapInArrow(run, "token long, line long, size int, place int")
+    dealt = docs.select("text").mapInArrow(run, "part int, token array<long>, line array<long>, size array<int>, place array<int>")
+    return dealt.groupBy("part").applyInArrow(shared, "token long, line long, size int, place int")
 
 
 def tokens_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -116,8 +157,12 @@ def tokens_of_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            keys, tokens, owner = line_tokens(batch.column("text"), allowed)
-            ordered = np.unique(owner.astype(np.uint64) << np.uint64(32) | tokens)
+            lines = distinct_lines(batch.column("text"))
+            keys = text_hashes(lines)
+            chosen = may_hold(allowed, keys)
+            keys = keys[chosen]
+            tokens, owner = line_tokens(lines.take(pa.array(chosen)))
+            ordered = sorted_distinct(owner.astype(np.uint64) << np.uint64(32) | tokens)
             ends = np.searchsorted(ordered >> np.uint64(32), np.arange(len(keys) + 1))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ordered.astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), lists], ["line", "tokens"])
@@ -133,11 +178,6 @@ def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     by_token = Window.partitionBy("token")
     meeting = (
         prefixes(docs, token_uses(docs))
-        .withColumn("low", F.min("line").over(by_token))
-        .withColumn("high", F.max("line").over(by_token))
-        .where("low <> high")
-        .select("token", "line", "size", "place")
-        .distinct()
         .join(firsts, "line")
         .withColumn("rank", F.row_number().over(by_token.orderBy(*PLACE)) - 1)
     )
@@ -149,7 +189,7 @@ def similar_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         earlier = meeting.where((F.col("rank") >= low) & (F.col("rank") < high)).select(
             "token", *(F.col(c).alias(f"earlier_{c}") for c in ("line", "size", "place", "rank"))
         )
-        needed = F.ceil((F.col("size") + F.col("earlier_size")) * SIMILARITY / (1 + SIMILARITY) - 1e-9)
+        needed = F.ceil((F.col("size") + F.col("earlier_size")) * SHARE - 1e-9)
         rest = F.least(F.col("size") - F.col("place"), F.col("earlier_size") - F.col("earlier_place"))
         pairs = (
             open_lines.join(earlier, "token")
@@ -186,7 +226,7 @@ def removed_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     lines = lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     lines = stored(lines.select(*PLACE, line_hash(F.col("text")).alias("line")), "lines")
-    firsts = lines.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("first")).select("line", "first.*")
+    firsts = stored(lines.groupBy("line").agg(F.min(F.struct(*PLACE)).alias("first")).select("line", "first.*"), "first-lines")
     similar = similar_lines(docs, firsts).select("line").distinct().withColumn("similar", F.lit(True))
     fate = firsts.join(similar, "line", "left").select("line", "similar", F.struct(*PLACE).alias("first"))
     again = F.struct(*PLACE) != F.col("first")
